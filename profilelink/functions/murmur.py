@@ -1,0 +1,55 @@
+"""Standard 32-bit MurmurHash3 (x86 variant) of UTF-8 text, for hashed term buckets.
+
+Spark's SQL ``hash`` function differs from the standard algorithm on the last
+1-3 bytes of a string, while MLlib's HashingTF uses the standard one; this
+helper gives the standard value so buckets match HashingTF.  It runs as an
+Arrow-batched pandas UDF over distinct tokens only.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_C1, _C2, _MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3_x86_32 of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    body = n - n % 4
+    for i in range(0, body, 4):
+        k = int.from_bytes(data[i:i + 4], "little")
+        k = (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
+        h = (_rotl(h ^ k, 13) * 5 + 0xE6546B64) & _MASK
+    k = 0
+    tail = data[body:]
+    for j in range(len(tail) - 1, -1, -1):
+        k = (k << 8) | tail[j]
+    if tail:
+        k = (_rotl((k * _C1) & _MASK, 15) * _C2) & _MASK
+        h ^= k
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h & 0x80000000 else h
+
+
+def _bucket_hashes(tokens: pd.Series) -> pd.Series:
+    return tokens.map(lambda t: murmur3_32(t.encode("utf-8"))).astype("int32")
+
+
+def murmur3(token: Column | str) -> Column:
+    """Column of signed MurmurHash3_x86_32 (seed 42) of the UTF-8 bytes of ``token``."""
+    udf = F.pandas_udf(_bucket_hashes, T.IntegerType())
+    return udf(F.col(token) if isinstance(token, str) else token)

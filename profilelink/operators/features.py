@@ -112,14 +112,17 @@ def count_vectors(counts: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def hashed_tf(counts: DataFrame, num_buckets: int) -> DataFrame:
-    """Hashed term frequencies: bucket = non-negative Murmur3 (seed 42) of the token modulo n.
+    """Hashed term frequencies: bucket = non-negative MurmurHash3 (x86, seed 42) of the token modulo n.
 
-    Spark's ``hash`` is Murmur3 x86 32-bit with seed 42 over the UTF-8 bytes,
-    the same hash MLlib's HashingTF uses.
+    The hash is computed once per distinct token (the same buckets as MLlib's
+    HashingTF) and joined back, so the Python helper never sees repeats.
     """
+    from profilelink.functions.murmur import murmur3
+
     n = max(1, int(num_buckets))
+    buckets = counts.select("token").distinct().select("token", F.pmod(murmur3("token"), F.lit(n)).cast("int").alias("bucket"))
     return (
-        counts.withColumn("bucket", F.pmod(F.hash("token"), F.lit(n)).cast("int"))
+        counts.join(buckets, "token")
         .groupBy("entity", "bucket")
         .agg(F.sum("tf").cast("bigint").alias("count"))
     )

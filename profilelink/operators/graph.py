@@ -5,9 +5,9 @@ al. (2014), written as DataFrame joins and aggregates: every round computes a
 per-vertex minimum with a ``groupBy`` and joins it back to the edges, so no row
 ever holds a neighbour list and a hub vertex costs one partial aggregate.
 Rounds stop when the edge set no longer changes (count and hash checksum).
-Each round's edges are written with ``checkpoint()`` to the shared checkpoint
-folder, which cuts the lineage and lets a lost executor's work be re-read
-rather than recomputed from the first round.
+Each round's edges are written as Parquet to the shared checkpoint folder,
+which cuts the lineage and lets a lost executor's work be re-read rather than
+recomputed from the first round.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from profilelink.functions.ranking import global_row_number
-from profilelink.session import ensure_checkpoint_dir
+from profilelink.session import materialize
 
 
 def _canonical(edges: DataFrame) -> DataFrame:
@@ -59,11 +59,10 @@ def _fingerprint(e: DataFrame) -> tuple[int, int, int]:
 
 def component_edges(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     """Star edges (vertex, root) of every non-root vertex after convergence."""
-    ensure_checkpoint_dir(edges.sparkSession)
-    e = _canonical(edges).checkpoint()
+    e = materialize(_canonical(edges), "cc-round")
     prev = _fingerprint(e)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = materialize(_small_star(_large_star(e)), "cc-round")
         cur = _fingerprint(e)
         if cur == prev:
             break

@@ -168,8 +168,11 @@ def exact_cross_join(left: DataFrame, right: DataFrame, threshold: float,
 
 def minhash_signatures(reps: DataFrame, num_tables: int = 3, seed: int = 1) -> DataFrame:
     """(rep, table, h): per hash table the minimum xxhash64 of the set's tokens."""
+    def table_hash(salt: int):
+        return lambda x: F.xxhash64(F.lit(salt), x)
+
     hashes = [
-        F.array_min(F.transform("tokens", lambda x, i=i: F.xxhash64(F.lit(seed * 1000003 + i), x))).alias(f"h{i}")
+        F.array_min(F.transform("tokens", table_hash(seed * 1000003 + i))).alias(f"h{i}")
         for i in range(num_tables)
     ]
     sig = reps.select("rep", *hashes)

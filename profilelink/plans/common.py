@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelink.operators import clusters, features, simjoin
-from profilelink.session import ensure_checkpoint_dir
+from profilelink.session import materialize as write_and_read
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -18,8 +18,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write a reused intermediate result to the shared checkpoint folder and cut its lineage."""
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return write_and_read(df, "stage")
 
 
 @dataclass
@@ -49,8 +48,9 @@ def link_entities(counts: DataFrame, threshold: float, share: float | None = Non
     vocab = None
     if share is not None:
         vocab = materialize(features.capped_vocabulary(counts, share))
-        counts = materialize(features.restrict_to_vocabulary(counts, vocab))
-    reps, members = simjoin.collapse_identical(features.token_sets(counts))
+        counts = features.restrict_to_vocabulary(counts, vocab)
+    sets = materialize(features.token_sets(counts))
+    reps, members = simjoin.collapse_identical(sets)
     reps, members = materialize(reps), materialize(members)
     if method == "exact":
         links = simjoin.rep_self_links(reps, threshold)

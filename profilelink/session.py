@@ -55,6 +55,19 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def materialize(df, name: str = "stage"):
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads files instead of
+    recomputing upstream stages) and, unlike an RDD checkpoint, computes the
+    plan once and gives the optimizer real file sizes for its join choices.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for Python-side file access in local mode."""
     return path[5:] if path.startswith("file:") else path

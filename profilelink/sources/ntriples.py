@@ -108,7 +108,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         .otherwise("invalid object or term structure")
     )
     df = df.withColumn("reason", reason)
-    return df.drop("_t", "_s", "_p", "_rest", "_lex", "_tail")
+    # The parsed terms leave through a one-element inline(): filters on them
+    # then run on the computed values instead of being rewritten by the
+    # optimizer into copies of the parsing expressions.
+    out = ["status", "reason", *TRIPLE_COLUMNS]
+    keep = [c for c in lines.columns if c not in out]
+    return df.select(*keep, F.inline(F.array(F.struct(*[F.col(c) for c in out]))))
 
 
 def valid_triples(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
