@@ -219,23 +219,27 @@ def _top_k(pairs: DataFrame, k: int, key: str, other: str) -> DataFrame:
     )
 
 
-def nearest_exact(left: DataFrame, right: DataFrame, k: int = 5, radii: tuple[float, ...] = (0.5, 0.8, 0.95, 1.0),
+def nearest_exact(left: DataFrame, right: DataFrame, k: int = 5, radii: tuple[float, ...] = (0.6, 1.0),
                   left_name: str = "left_id", right_name: str = "right_id") -> DataFrame:
     """For every right entity its k nearest left entities (distance < 1), ties by left id.
 
     Exact by widening radii: a right entity with at least k partners within a
-    radius has its true top k among them; only the others go to the next
-    radius, and the last radius (1.0) is the full shared-token join.
+    radius has its true top k among them; only the others go on to the next
+    radius, and the last radius (1.0) is the full shared-token join.  Each
+    step is written to the checkpoint folder so later steps do not recompute
+    earlier ones.
     """
-    pending = right
+    from profilelink.session import materialize
+
+    pending = materialize(right, "knn-pending")
     results = None
     for i, r in enumerate(radii):
-        pairs = exact_cross_join(left, pending, r, left_name, right_name)
+        pairs = materialize(exact_cross_join(left, pending, r, left_name, right_name), "knn-pairs")
         if i < len(radii) - 1:
             counts = pairs.groupBy(right_name).agg(F.count(F.lit(1)).alias("_c"))
-            done = counts.filter(F.col("_c") >= k).select(F.col(right_name).alias("entity"))
+            done = materialize(counts.filter(F.col("_c") >= k).select(F.col(right_name).alias("entity")), "knn-done")
             kept = pairs.join(done.withColumnRenamed("entity", right_name), right_name, "left_semi")
-            pending = pending.join(done, "entity", "left_anti")
+            pending = materialize(pending.join(done, "entity", "left_anti"), "knn-pending")
         else:
             kept = pairs
         top = _top_k(kept, k, right_name, left_name)

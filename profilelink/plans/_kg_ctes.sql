@@ -32,7 +32,7 @@ kg_valid AS (
                 WHEN 'blank' THEN regexp_extract(rest, '^(_:[^ \t<>"]+?)[ \t]*\.(?:[ \t]*#.*)?$', 1)
                 ELSE CASE WHEN strpos(lex_raw, '\') = 0 THEN lex_raw ELSE array_to_string(list_transform(
                     regexp_extract_all(lex_raw, '((?:\\u[0-9A-Fa-f]{4})+|\\U[0-9A-Fa-f]{8}|\\.|[^\\]+|\\)', 1),
-                    p -> CASE WHEN starts_with(p, '\u') THEN array_to_string(list_transform(regexp_extract_all(p, '[0-9A-Fa-f]{4}'), h -> chr(('0x' || h)::INTEGER)), '')
+                    lambda p: CASE WHEN starts_with(p, '\u') THEN array_to_string(list_transform(regexp_extract_all(p, '[0-9A-Fa-f]{4}'), lambda h: chr(('0x' || h)::INTEGER)), '')
                               WHEN starts_with(p, '\U') THEN chr(('0x' || substr(p, 3, 8))::INTEGER)
                               WHEN p = '\n' THEN chr(10) WHEN p = '\t' THEN chr(9) WHEN p = '\r' THEN chr(13)
                               WHEN p = '\b' THEN chr(8) WHEN p = '\f' THEN chr(12)

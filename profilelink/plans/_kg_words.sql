@@ -3,10 +3,10 @@ kg_prof AS (
     FROM kg_clean GROUP BY s
 ),
 kg_words AS (
-    SELECT entity, list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), w -> w <> '') AS words FROM kg_prof
+    SELECT entity, list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), lambda w: w <> '') AS words FROM kg_prof
 ),
 kg_fw AS (
-    SELECT entity, list_filter(words, w -> NOT list_contains({{stop_words}}, w)) AS filtered_words FROM kg_words
+    SELECT entity, list_filter(words, lambda w: NOT list_contains({{stop_words}}, w)) AS filtered_words FROM kg_words
 ),
 kg_toks AS (SELECT entity, unnest(filtered_words) AS token FROM kg_fw),
 kg_stats AS (SELECT token, count(*) AS term_freq, count(DISTINCT entity) AS doc_freq FROM kg_toks GROUP BY token),

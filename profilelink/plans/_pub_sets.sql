@@ -9,17 +9,17 @@ p_right AS (
     FROM (SELECT DISTINCT * FROM pubs_right)
 ),
 p_ltoks AS (
-    SELECT entity, unnest(list_filter(list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), w -> w <> ''),
-                                      w -> NOT list_contains({{stop_words}}, w))) AS token FROM p_left
+    SELECT entity, unnest(list_filter(list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), lambda w: w <> ''),
+                                      lambda w: NOT list_contains({{stop_words}}, w))) AS token FROM p_left
 ),
 p_rtoks AS (
-    SELECT entity, unnest(list_filter(list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), w -> w <> ''),
-                                      w -> NOT list_contains({{stop_words}}, w))) AS token FROM p_right
+    SELECT entity, unnest(list_filter(list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), lambda w: w <> ''),
+                                      lambda w: NOT list_contains({{stop_words}}, w))) AS token FROM p_right
 ),
 p_joint AS (SELECT DISTINCT entity, attributes FROM (SELECT * FROM p_left UNION ALL SELECT * FROM p_right)),
 p_jtoks AS (
-    SELECT entity, unnest(list_filter(list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), w -> w <> ''),
-                                      w -> NOT list_contains({{stop_words}}, w))) AS token FROM p_joint
+    SELECT entity, unnest(list_filter(list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), lambda w: w <> ''),
+                                      lambda w: NOT list_contains({{stop_words}}, w))) AS token FROM p_joint
 ),
 p_jstats AS (SELECT token, count(*) AS term_freq FROM p_jtoks GROUP BY token),
 p_jvsize AS (SELECT count(DISTINCT token) AS n FROM p_jtoks WHERE token NOT IN ('-', '/')),

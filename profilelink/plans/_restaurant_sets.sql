@@ -4,8 +4,8 @@ r_prof AS (
     FROM (SELECT DISTINCT * FROM restaurants)
 ),
 r_fw AS (
-    SELECT entity, list_filter(list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), w -> w <> ''),
-                               w -> NOT list_contains({{stop_words}}, w)) AS fw
+    SELECT entity, list_filter(list_filter(regexp_split_to_array(lower(attributes), '[ \t\n\r\f\v]'), lambda w: w <> ''),
+                               lambda w: NOT list_contains({{stop_words}}, w)) AS fw
     FROM r_prof
 ),
 r_toks AS (SELECT entity, unnest(fw) AS token FROM r_fw),
