@@ -53,6 +53,12 @@ def committed(spark: SparkSession, root: str, name: str) -> list[str]:
     return [f"{root.rstrip('/')}/{name}/{a}" for a in _markers(spark, root, name).values()]
 
 
+def read_batch(spark: SparkSession, root: str, name: str, batch_key: str, schema: str) -> DataFrame:
+    """The chosen committed attempt of one batch of ``name``."""
+    attempt = _markers(spark, root, name)[batch_key]
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/{name}/{attempt}")
+
+
 def committed_batches(spark: SparkSession, root: str, name: str) -> set[str]:
     return set(_markers(spark, root, name))
 

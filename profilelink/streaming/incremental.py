@@ -58,8 +58,10 @@ class IncrementalLinker:
         valid = ntriples.parse_lines(batch_lines).filter(F.col("status") == "valid").select(*TRIPLE_COLUMNS, "loaded_at")
         if batch_key not in commits.committed_batches(self.spark, self.root, "facts"):
             commits.write_batch(valid, self.root, "facts", batch_key)
-        touched = valid.filter(~F.col("subject").startswith("_:")).select(local_name("subject").alias("entity")).distinct()
-        touched = materialize(touched)
+        # The committed batch files are the source of the touched subjects, so a
+        # lost executor re-reads them instead of re-parsing the lines.
+        batch_facts = commits.read_batch(self.spark, self.root, "facts", batch_key, FACT_SCHEMA)
+        touched = batch_facts.filter(~F.col("subject").startswith("_:")).select(local_name("subject").alias("entity")).distinct()
         log = commits.read_output(self.spark, self.root, "facts", FACT_SCHEMA)
         fresh = materialize(subject_sets(log, touched))
         others = self.sets.join(touched, "entity", "left_anti")
@@ -67,12 +69,12 @@ class IncrementalLinker:
         t1 = touched.select(F.col("entity").alias("entity1"))
         t2 = touched.select(F.col("entity").alias("entity2"))
         kept = self.links.join(t1, "entity1", "left_anti").join(t2, "entity2", "left_anti")
-        # New links: touched against untouched, and touched among themselves.
-        cross = simjoin.exact_cross_join(fresh, others, self.threshold, "a", "b")
-        inner = simjoin.exact_self_join(fresh, self.threshold).select(F.col("entity1").alias("a"), F.col("entity2").alias("b"), "distance")
-        new = cross.unionByName(inner).select(
+        # New links: one probe of the touched sets against all current sets
+        # (touched ones included), each unordered pair kept once.
+        probe = simjoin.exact_cross_join(fresh, all_sets, self.threshold, "a", "b").filter(F.col("a") != F.col("b"))
+        new = probe.select(
             F.least("a", "b").alias("entity1"), F.greatest("a", "b").alias("entity2"), "distance"
-        )
+        ).dropDuplicates(["entity1", "entity2"])
         path = f"{self.root}/links/v-{uuid.uuid4().hex}"
         kept.unionByName(new).write.parquet(path)
         self.links = self.spark.read.parquet(path)

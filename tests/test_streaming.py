@@ -78,3 +78,46 @@ def test_upsert_replay_changes_nothing(spark):
     first = sorted(tuple(r) for r in t.read().collect())
     t.apply(day1, "d1")
     assert sorted(tuple(r) for r in t.read().collect()) == first
+
+
+def _kg_line(i, s, p, o, day):
+    return (i, "kg.nt", f"<http://x.org/{s}> <http://x.org/{p}> {o} .", T0 + dt.timedelta(days=day))
+
+
+# Made-up lines over three days: B's predicates change on the last day, so its
+# earlier link to A must be dropped and a new one found.
+LINK_LINES = [
+    _kg_line(0, "A", "name", '"a"', 0), _kg_line(1, "A", "knows", "<http://x.org/B>", 0),
+    _kg_line(2, "B", "name", '"b"', 0), _kg_line(3, "B", "knows", "<http://x.org/A>", 0),
+    _kg_line(4, "C", "name", '"c"', 1), _kg_line(5, "C", "knows", "<http://x.org/A>", 1),
+    _kg_line(6, "D", "birthDate", '"1990"', 1), _kg_line(7, "D", "height", '"2"', 1),
+    _kg_line(8, "B", "email", '"e"', 2), _kg_line(9, "B", "telephone", '"1"', 2),
+    _kg_line(10, "B", "address", '"x"', 2), _kg_line(11, "B", "worksFor", "<http://x.org/Q>", 2),
+    _kg_line(12, "E", "birthDate", '"1991"', 2), _kg_line(13, "E", "height", '"3"', 2),
+    _kg_line(14, "A", "name", '"a"', 2),
+]
+
+
+def test_incremental_linking_equals_batch_linking(spark):
+    from profilelink.operators import simjoin
+    from profilelink.operators.clusters import entity_components
+    from profilelink.streaming import incremental
+
+    lines = lines_df(spark, LINK_LINES)
+    linker = incremental.IncrementalLinker(spark, scratch_path(spark, "inc-link"))
+    for day in range(3):
+        batch = lines.filter(F.col("loaded_at") >= F.lit(T0 + dt.timedelta(days=day))).filter(
+            F.col("loaded_at") < F.lit(T0 + dt.timedelta(days=day + 1))
+        )
+        linker.apply(batch, str(day))
+        if day == 1:
+            linker.apply(batch, str(day))
+    got = {r.entity: r.cluster_id for r in linker.assignment().collect()}
+
+    log = ntriples.parse_lines(lines).filter(F.col("status") == "valid").select(*ntriples.TRIPLE_COLUMNS, "loaded_at")
+    sets = incremental.subject_sets(log)
+    links = simjoin.exact_self_join(sets, incremental.THRESHOLD)
+    want = {r.entity: r.cluster_id for r in entity_components(links, sets.select("entity")).collect()}
+    assert got == want
+    assert got["A"] == got["C"] != got["B"]
+    assert got["D"] == got["E"]
