@@ -112,20 +112,27 @@ def rep_cross_links(left: DataFrame, right: DataFrame, threshold: float) -> Data
     return _verify(_candidates(_prefix_rows(left, freq, t), _prefix_rows(right, freq, t), t, False), left, right, threshold)
 
 
+def _exploded(reps: DataFrame, rep_name: str, n_name: str) -> DataFrame:
+    return reps.select(F.col("rep").alias(rep_name), F.col("n").alias(n_name), F.explode("tokens").alias("token"))
+
+
+def _shared_token_links(a: DataFrame, b: DataFrame, threshold: float, self_join: bool) -> DataFrame:
+    """Links from the token join itself: sets hold distinct tokens, so the number of
+    joined rows of a pair is the size of its intersection (no verify join needed)."""
+    j = a.join(b, "token")
+    if self_join:
+        j = j.filter(F.col("rep1") < F.col("rep2"))
+    inter = j.groupBy("rep1", "n1", "rep2", "n2").agg(F.count(F.lit(1)).alias("inter"))
+    dist = F.lit(1.0) - F.col("inter").cast("double") / (F.col("n1") + F.col("n2") - F.col("inter")).cast("double")
+    return inter.select("rep1", "rep2", dist.alias("distance")).filter(F.col("distance") < F.lit(threshold))
+
+
 def _all_sharing_self(reps: DataFrame, threshold: float) -> DataFrame:
-    ex = reps.select("rep", F.explode("tokens").alias("token"))
-    a, b = ex.alias("a"), ex.alias("b")
-    c = a.join(b, "token").filter(F.col("a.rep") < F.col("b.rep")).select(
-        F.col("a.rep").alias("rep1"), F.col("b.rep").alias("rep2")
-    ).distinct()
-    return _verify(c, reps, reps, threshold)
+    return _shared_token_links(_exploded(reps, "rep1", "n1"), _exploded(reps, "rep2", "n2"), threshold, True)
 
 
 def _all_sharing_cross(left: DataFrame, right: DataFrame, threshold: float) -> DataFrame:
-    a = left.select(F.col("rep").alias("rep1"), F.explode("tokens").alias("token"))
-    b = right.select(F.col("rep").alias("rep2"), F.explode("tokens").alias("token"))
-    c = a.join(b, "token").select("rep1", "rep2").distinct()
-    return _verify(c, left, right, threshold)
+    return _shared_token_links(_exploded(left, "rep1", "n1"), _exploded(right, "rep2", "n2"), threshold, False)
 
 
 def expand_self_pairs(rep_links: DataFrame, members: DataFrame) -> DataFrame:

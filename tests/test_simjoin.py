@@ -42,7 +42,7 @@ def to_df(spark, sets):
     return spark.createDataFrame(list(sets.items()), "entity string, tokens array<string>")
 
 
-@pytest.mark.parametrize("thr", [0.2, 0.4, 0.45, 0.75, 0.8])
+@pytest.mark.parametrize("thr", [0.2, 0.4, 0.45, 0.75, 0.8, 1.0])
 def test_exact_self_join_equals_brute_force(spark, thr):
     sets = random_sets(7)
     got = {(r.entity1, r.entity2): r.distance for r in simjoin.exact_self_join(to_df(spark, sets), thr).collect()}
@@ -58,12 +58,15 @@ def test_strict_threshold(spark):
     assert simjoin.exact_self_join(df, 0.2500001).count() == 1
 
 
-def test_exact_cross_join_equals_brute_force(spark):
+@pytest.mark.parametrize("thr", [0.447, 1.0])
+def test_exact_cross_join_equals_brute_force(spark, thr):
     left, right = random_sets(1, 80), random_sets(2, 90)
     right = {f"r_{k}": v for k, v in right.items()}
-    got = {(r.left_id, r.right_id) for r in simjoin.exact_cross_join(to_df(spark, left), to_df(spark, right), 0.447).collect()}
-    want = {(a, b) for a, ta in left.items() for b, tb in right.items() if ta and tb and jd(ta, tb) < 0.447}
-    assert got == want
+    rows = simjoin.exact_cross_join(to_df(spark, left), to_df(spark, right), thr).collect()
+    got = {(r.left_id, r.right_id): r.distance for r in rows}
+    want = {(a, b): jd(ta, tb) for a, ta in left.items() for b, tb in right.items() if ta and tb and jd(ta, tb) < thr}
+    assert set(got) == set(want)
+    assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
 def test_minhash_is_subset_with_high_recall(spark):
