@@ -13,7 +13,7 @@ from profilelink.functions.text import local_name
 from profilelink.operators import clusters, evaluate, features, simjoin, triples
 from profilelink.operators.graph import connected_components
 from profilelink.operators.profiles import fact_values, profiles_from_facts
-from profilelink.plans.common import Linked, link_entities, materialize, table
+from profilelink.plans.common import Linked, link_entities, materialize, spread, table
 from profilelink.sources import ntriples
 
 KB_NAMESPACE = "http://kb.example.org/resource/"
@@ -23,7 +23,7 @@ PRESET_THRESHOLDS = {"objects": 0.80, "filtered": 0.75, "predicates_objects": 0.
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ntriples.parse_lines(table(spark, data_dir, "kg_lines"))
+    return ntriples.parse_lines(spread(table(spark, data_dir, "kg_lines")))
 
 
 def valid(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
