@@ -1,0 +1,19 @@
+"""Plan helpers: spreading inputs that a scan reads as too few partitions."""
+
+from __future__ import annotations
+
+from profilelink.plans.common import spread
+
+
+def test_single_partition_input_is_spread(spark):
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(1000).coalesce(1)
+    out = spread(one)
+    assert out.rdd.getNumPartitions() == cores
+    assert sorted(r.id for r in out.collect()) == list(range(1000))
+
+
+def test_input_with_enough_partitions_is_left_alone(spark):
+    cores = spark.sparkContext.defaultParallelism
+    many = spark.range(0, 1000, 1, cores * 2)
+    assert spread(many) is many
