@@ -28,15 +28,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from profilelink.llm.linking import spanning_links
+from profilelink.llm.linking import bounded_groups, spanning_links
 from profilelink.operators.graph import connected_components
 from profilelink.session import materialize
 
 #: Generator polynomial of the binary Golay code of length 23.
 GOLAY = 0b101011100011
 CODE_BITS, RADIUS = 23, 3
-#: An anchor with more fingerprints than this is split into blocks of about this size.
-BLOCK_ROWS = 20_000
 SHINGLES_AT_ONCE = 1 << 16
 
 
@@ -156,14 +154,8 @@ def fingerprint_links(prints: DataFrame, max_bits: int) -> DataFrame:
             yield linked(np.concatenate(held))
 
     copies = materialize(prints.select("fp").mapInArrow(replicate, "anchor long, fp long"), "anchors")
-    crowded = materialize(copies.groupBy("anchor").count().filter(F.col("count") > BLOCK_ROWS), "crowded-anchors")
-    blocks = F.ceil(F.col("count") / BLOCK_ROWS).cast("int")
-    own = F.pmod(F.xxhash64("fp"), blocks).cast("int")
-    meeting = F.transform(F.sequence(F.lit(0), blocks - 1),
-                          lambda other: (F.least(own, other) * blocks + F.greatest(own, other)).cast("long"))
-    split = copies.join(crowded, "anchor").select("anchor", F.explode(meeting).alias("meeting"), "fp")
-    plain = copies.join(crowded, "anchor", "left_anti").select("anchor", F.lit(0).cast("long").alias("meeting"), "fp")
-    return (plain.unionByName(split).repartition("anchor", "meeting").sortWithinPartitions("anchor", "meeting")
+    return (bounded_groups(copies, ["anchor"], "fp").select("anchor", "meeting", "fp")
+            .repartition("anchor", "meeting").sortWithinPartitions("anchor", "meeting")
             .mapInArrow(compare, "src long, dst long"))
 
 
