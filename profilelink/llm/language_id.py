@@ -28,6 +28,8 @@ LANGUAGES, SAMPLE_TEXTS, SAMPLE_CHARS = 200, 150, 1000
 BLOCK, LEVEL, STRONG_LEVEL = 2048, 3, 19
 #: Two totals this many bytes apart are measured again with the strongest compression.
 CLOSE_BYTES = 6
+#: A smaller lead over the next language, as a share of its encoding, is no decision.
+LEAST_MARGIN = 0.002
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
 
@@ -69,7 +71,29 @@ class Dictionaries:
         return sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.by_language.items())
 
 
-def identify(docs: DataFrame, content: dict[str, bytes], least_margin: float = 0.002,
+class Identifier:
+    """Predicts languages one text at a time."""
+
+    def __init__(self, content: dict[str, bytes], least_margin: float):
+        self.content, self.least_margin = content, least_margin
+        self.quick, self.strong = Dictionaries(content, LEVEL), None
+
+    def __call__(self, value: str | None) -> tuple[str, float, bool]:
+        """(language, margin, rejected) of a whole text."""
+        text = folded(value).encode("utf-8")
+        if not text or not self.content:
+            return "und", 0.0, True
+        order = self.quick.sizes(text)
+        if len(order) == 1:
+            return order[0][1], 1.0, False
+        if order[1][0] - order[0][0] < CLOSE_BYTES:
+            self.strong = self.strong or Dictionaries(self.content, STRONG_LEVEL)
+            order = self.strong.sizes(text)
+        margin = 1 - order[0][0] / order[1][0]
+        return order[0][1], margin, margin < self.least_margin
+
+
+def identify(docs: DataFrame, content: dict[str, bytes], least_margin: float = LEAST_MARGIN,
              id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, lang_pred, margin, rejected) of every row.
 
@@ -79,22 +103,10 @@ def identify(docs: DataFrame, content: dict[str, bytes], least_margin: float = 0
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        quick, strong = Dictionaries(content, LEVEL), None
+        identifier = Identifier(content, least_margin)
         for batch in batches:
-            langs, margins = [], []
-            for value in batch.column(1):
-                text = folded(value.as_py()).encode("utf-8")
-                if not text or not content:
-                    langs.append("und")
-                    margins.append(0.0)
-                    continue
-                order = quick.sizes(text)
-                if len(order) > 1 and order[1][0] - order[0][0] < CLOSE_BYTES:
-                    strong = strong or Dictionaries(content, STRONG_LEVEL)
-                    order = strong.sizes(text)
-                langs.append(order[0][1])
-                margins.append(1 - order[0][0] / order[1][0] if len(order) > 1 else 1.0)
-            rejected = [lang == "und" or m < least_margin for lang, m in zip(langs, margins)]
+            found = [identifier(t.as_py()) for t in batch.column(1)]
+            langs, margins, rejected = zip(*found) if found else ((),) * 3
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(langs, pa.string()), pa.array(margins, pa.float64()), pa.array(rejected, pa.bool_())],
                 ["id", "lang_pred", "margin", "rejected"])
@@ -103,6 +115,18 @@ def identify(docs: DataFrame, content: dict[str, bytes], least_margin: float = 0
     return rows.mapInArrow(predict, f"id {kind}, lang_pred string, margin double, rejected boolean").withColumnRenamed("id", id_col)
 
 
+def keep_identified(docs: DataFrame, content: dict[str, bytes], least_margin: float = LEAST_MARGIN, text_col: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose language is not rejected."""
+    place = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        identifier = Identifier(content, least_margin)
+        for batch in batches:
+            yield batch.filter(pa.array([not identifier(t.as_py())[2] for t in batch.column(place)], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A fixed quarter of the documents, never learned from."""
     return F.crc32(F.col(id_col).cast("string")) % 4 == 2
