@@ -8,8 +8,8 @@ prediction is flagged as rejected.
 
 Only letters count: case, digits and punctuation are folded away first.  A text
 that is null or has no letter is ``und`` with score 0 and is rejected, as is every
-text when no language was learned.  Ties go to the language first in order of its
-name.  Rows with a null language teach nothing.  Repeated rows are predicted each on
+text when no language was learned.  Ties go to the language that has
+more training texts.  Rows with a null language teach nothing.  Repeated rows are predicted each on
 their own, and columns other than those named are not looked at.
 """
 
@@ -42,7 +42,7 @@ def folded(text: str | None) -> str:
 
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     lang_col: str = "lang") -> dict[str, bytes]:
-    """Raw dictionary content per language, from at most SAMPLE_TEXTS texts of the LANGUAGES most frequent languages."""
+    """Raw dictionary content per language, most frequent first, from at most SAMPLE_TEXTS texts of at most LANGUAGES languages."""
     rows = labelled.select(F.col(lang_col).cast("string").alias("lang"), F.col(id_col).cast("string").alias("id"),
                            F.substring(F.col(text_col), 1, SAMPLE_CHARS).alias("text")).dropna()
     known = [r["lang"] for r in rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
@@ -51,7 +51,7 @@ def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str =
     content: dict[str, list[str]] = {}
     for r in sorted(sample.collect(), key=lambda r: (r["lang"], r["n"])):
         content.setdefault(r["lang"], []).append(folded(r["text"]))
-    return {k: " ".join(v).encode("utf-8") for k, v in content.items() if any(v)}
+    return {k: " ".join(content[k]).encode("utf-8") for k in known if any(content.get(k, ()))}
 
 
 class Dictionaries:
@@ -59,16 +59,17 @@ class Dictionaries:
 
     def __init__(self, content: dict[str, bytes], level: int):
         self.by_language = {}
-        for lang in sorted(content):
+        for lang in content:
             raw = zstandard.ZstdCompressionDict(content[lang], dict_type=zstandard.DICT_TYPE_RAWCONTENT)
             raw.precompute_compress(level=level)
             self.by_language[lang] = zstandard.ZstdCompressor(
                 level=level, dict_data=raw, write_content_size=False, write_checksum=False, write_dict_id=False)
 
     def sizes(self, text: bytes) -> list[tuple[int, str]]:
-        """(bytes, language) in ascending order; every byte of the text is encoded."""
+        """(bytes, language) from the smallest on, equal ones in order of the content; every byte of the text is encoded."""
         blocks = [text[i:i + BLOCK] for i in range(0, len(text), BLOCK)]
-        return sorted((sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.by_language.items())
+        sizes = [(sum(len(c.compress(b)) for b in blocks), lang) for lang, c in self.by_language.items()]
+        return sorted(sizes, key=lambda s: s[0])
 
 
 class Identifier:
