@@ -240,9 +240,12 @@ def all_spans(text: str | None, weights: np.ndarray) -> list[tuple[int, int, str
 def learn_from(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
     """Weights learned from at most SAMPLE_TEXTS texts that hold numbers or addresses."""
     likely = docs.filter(F.col(text_col).rlike(r"\+[0-9]|[0-9]@|[0-9]{12}|[0-9]\.[0-9]+\.[0-9]"))
-    rank = F.xxhash64(F.col(id_col).cast("string"))
-    return learn([r["text"] for r in likely.select(F.col(text_col).alias("text"), rank.alias("rank"))
-                  .orderBy("rank", "text").limit(SAMPLE_TEXTS).collect()])
+    ranked = likely.select(F.xxhash64(F.col(id_col).cast("string")).alias("rank"), F.col(text_col).alias("text"))
+    first = ranked.select("rank").orderBy("rank").limit(SAMPLE_TEXTS).collect()
+    if not first:
+        return learn([])
+    drawn = ranked.filter(F.col("rank") <= first[-1]["rank"]).limit(SAMPLE_TEXTS).collect()
+    return learn([r["text"] for r in sorted(drawn, key=lambda r: (r["rank"], r["text"]))])
 
 
 def find_personal_data(docs: DataFrame, weights: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
