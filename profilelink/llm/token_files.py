@@ -118,10 +118,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for ids in unpacked(batch, 0):
-                seen = np.bincount(ids, minlength=len(total))
-                seen[:len(total)] += total
-                total = seen
+            if not batch.num_rows:
+                continue
+            _, places, data = batch.column(1).buffers()
+            ends = np.frombuffer(places, "<i4")[batch.column(1).offset:]
+            ids = np.frombuffer(data, np.uint8)[ends[0]:ends[batch.num_rows]].view(f"<u{batch.column(0)[0].as_py()}")
+            seen = np.bincount(ids, minlength=len(total))
+            seen[:len(total)] += total
+            total = seen
         there = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(there), pa.array(total[there])], ["token", "n"])
 

@@ -5,11 +5,12 @@ once and remembers its ids.  Texts are cut only where the tokenizer itself alway
 cuts, which makes the joined ids equal to those of the whole text:
 
 * a tokenizer that drops white space (word BPE) may be cut at any ASCII white space;
-* a byte-level tokenizer whose pieces may start with one space is cut before a
-  space, unless that space stands inside a longer run of white space.
+* a byte-level tokenizer whose pieces may start with one space is cut before single
+  spaces and line ends.
 
-Texts in which a special token's string occurs, texts with such longer runs, and
-every text under a tokenizer of another kind go to the library whole.
+Texts in which a special token's string occurs, under a byte-level tokenizer also
+texts with two white-space characters in a row, and every text under a tokenizer of
+another kind go to the library whole.
 """
 
 from __future__ import annotations
@@ -25,7 +26,9 @@ import numpy as np
 CACHED_PIECES = 800_000
 LONGEST_PIECE = 64
 
-_SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
+_SPACES_IN_A_ROW = re.compile(r"\s\s")
+#: One of these is in every text with white-space characters in a row.
+_HINTS = ["  ", "\n\n", " \n", "\n ", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 
 
 def _pack(ids: list[int]) -> bytes:
@@ -45,8 +48,8 @@ class TextEncoder:
         with open(path, encoding="utf-8") as f:
             spec = json.load(f)
         self.specials = [t["content"].lower() for t in spec.get("added_tokens", [])]
-        self.parting = next(((t["content"], t["id"]) for t in spec.get("added_tokens", []) if t["special"]), None)
         self.cut = self._kind(spec)
+        self.parting = self._find_parting()
         self.first: dict = {}
         self.rest: dict = {}
 
@@ -66,14 +69,27 @@ class TextEncoder:
     def _library_ids(self, texts: list[str]) -> list[bytes]:
         return [_pack(e.ids) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _find_parting(self) -> tuple[str, int] | None:
+        """A word that no other text contains or joins with, and its single id."""
+        mark = {"words": " \x01 ", "spaces": "\n"}.get(self.cut)
+        ids = self.library.encode(mark, add_special_tokens=False).ids if mark else []
+        return (mark, ids[0]) if len(ids) == 1 else None
+
     def _piece_ids(self, pieces: list, lead: str) -> list[bytes]:
-        """Ids of each piece: all go to the library as one text, parted by a special token that none contains."""
-        texts = [lead + (p.decode("utf-8") if isinstance(p, bytes) else p) for p in pieces]
+        """Ids of each piece.  Pieces go to the library as one text, parted by a word that none of them contains."""
+        texts = [p.decode("utf-8") if isinstance(p, bytes) else p if p[:1] == "\n" else lead + p for p in pieces]
         if self.parting is None:
             return self._library_ids(texts)
         mark, mark_id = self.parting
+        if any(t[-1:].isspace() or not t for t in texts):
+            return self._library_ids(texts)
         ids = np.asarray(self.library.encode_batch_fast([mark.join(texts)], add_special_tokens=False)[0].ids, dtype="<u4")
-        packed, ends = ids.tobytes(), (np.flatnonzero(ids == mark_id) * 4).tolist()
+        cuts = np.flatnonzero(ids == mark_id)
+        own = np.cumsum([t[0] == "\n" for t in texts])  # such a piece holds the mark's id once more, at its start
+        if len(cuts) != len(texts) - 1 + own[-1]:
+            return self._library_ids(texts)
+        cuts = cuts[np.arange(len(texts) - 1) + own[:-1]]
+        packed, ends = ids.tobytes(), (cuts * 4).tolist()
         return [packed[i:j] for i, j in zip([0, *(e + 4 for e in ends)], [*ends, len(packed)])]
 
     def encode(self, text: str | None) -> bytes:
@@ -84,9 +100,9 @@ class TextEncoder:
             return self._library_ids([text])[0]
         if self.cut == "words":
             return self._join(self.rest, text.encode("utf-8").lower().split(), "")
-        if _SPACE_IN_RUN.search(text):
+        if any(x in text for x in _HINTS) and _SPACES_IN_A_ROW.search(text):
             return self._library_ids([text])[0]
-        head, *tail = text.split(" ")
+        head, *tail = text.replace("\n", " \n").split(" ")
         return self._join(self.first, [head], "") + self._join(self.rest, tail, " ")
 
     def _join(self, known: dict, pieces: list, lead: str) -> bytes:
