@@ -23,7 +23,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Distinct pieces that a worker remembers, and the longest piece worth remembering.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 400_000
 LONGEST_PIECE = 64
 
 _SPACES_IN_A_ROW = re.compile(r"\s\s")
