@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profilelink.session import materialize
+
 _PART_BITS = 33  # monotonically_increasing_id puts the partition index above bit 33
 
 
@@ -31,7 +33,7 @@ def global_row_number(df: DataFrame, name: str, order: list[Column] | None = Non
 
     The order columns must make rows unique for the numbering to be deterministic.
     """
-    pos = _with_partition_position(df, order).persist()
+    pos = materialize(_with_partition_position(df, order), "numbered")
     counts = pos.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_pid",
@@ -45,7 +47,7 @@ def global_row_number(df: DataFrame, name: str, order: list[Column] | None = Non
 
 def global_running_max(df: DataFrame, order: Column, value: str, name: str, exclusive: bool = True) -> DataFrame:
     """Running maximum of ``value`` over ``order`` (``exclusive``: rows strictly before only)."""
-    pos = _with_partition_position(df, [order]).persist()
+    pos = materialize(_with_partition_position(df, [order]), "numbered")
     frame_end = -1 if exclusive else 0
     within = Window.partitionBy("_pid").orderBy("_pos").rowsBetween(Window.unboundedPreceding, frame_end)
     part_max = pos.groupBy("_pid").agg(F.max(value).alias("_pmax"))

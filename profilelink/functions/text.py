@@ -57,5 +57,5 @@ def tokenize(text: Column | str) -> Column:
 
 def remove_stop_words(tokens: Column | str, stop_words: Iterable[str] = ENGLISH_STOP_WORDS) -> Column:
     """Drop stop words from a token array, comparing case-insensitively, keeping order and repeats."""
-    stop = F.array(*[F.lit(w) for w in sorted(set(w.lower() for w in stop_words))])
-    return F.filter(_col(tokens), lambda w: ~F.array_contains(stop, F.lower(w)))
+    stop = sorted(set(w.lower() for w in stop_words))
+    return F.filter(_col(tokens), lambda w: ~F.lower(w).isin(*stop))

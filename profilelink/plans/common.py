@@ -16,20 +16,6 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the session's default parallelism when its scan yields fewer partitions.
-
-    A small input stored as one file with one row group is read by one task;
-    the CPU-heavy steps after the scan (line parsing) would then run on one
-    core.  Inputs large enough to split into many partitions are left as they
-    are, so they never pay for this extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write a reused intermediate result to the shared checkpoint folder and cut its lineage."""
     return write_and_read(df, "stage")

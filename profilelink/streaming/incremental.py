@@ -1,96 +1,110 @@
 """Keeping subject clusters current as daily batches of lines arrive.
 
-State kept between batches: the fact log, the token sets of subjects'
-character-deduplicated predicate profiles (full vocabulary, so a new batch
-cannot change other subjects' sets), and the current link table between
-representatives of distinct sets.  A batch
-
-1. appends its lines to the fact log and recomputes the sets of the subjects
-   it touches;
-2. drops links that involve a touched subject and finds new links only for
-   the touched subjects' sets, probing them against all current sets
-   (the same prefix-filtered exact join, one side restricted);
-3. recomputes connected components over the link table (cheap: one row per
-   link between distinct sets).
-
-Linking work is therefore proportional to the touched subjects, not to the
-whole graph.
+A subject's token set is the union over its facts, so a batch only has to add its
+own tokens.  Subjects with equal sets share one entry, and links are kept between
+distinct sets, never between subjects.  A batch
+
+1. stores the new sets of the subjects that it touches;
+2. compares only those sets that were never seen before, with all known ones.
+
+All state lies in committed batch folders.  A linker opened on an existing folder
+goes on where the last one stopped, and a batch that was cut short is finished when
+it is applied again.  Links of sets that no subject has any more are left out when
+clusters are formed.
 """
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelink.functions.text import local_name
 from profilelink.operators import features, simjoin, triples
-from profilelink.operators.clusters import entity_components
+from profilelink.operators.graph import connected_components
 from profilelink.operators.profiles import fact_values
-from profilelink.plans.common import materialize, table
+from profilelink.plans.common import table
 from profilelink.session import scratch_path
 from profilelink.sources import ntriples
 from profilelink.sources.ntriples import TRIPLE_COLUMNS
 from profilelink.streaming import commits
-from profilelink.streaming.ingest import utc_day
-from profilelink.streaming.upsert import FACT_SCHEMA, daily_batches
+from profilelink.streaming.upsert import daily_batches
 
 THRESHOLD = 0.40
+SETS = "entity string, tokens array<string>"
+LINKS = "a string, b string, distance double"
 
 
-def subject_sets(facts_log: DataFrame, subjects: DataFrame | None = None) -> DataFrame:
-    """(entity, tokens) of the predicate-character profiles of logged facts."""
-    log = facts_log.filter(~F.col("subject").startswith("_:")).withColumn("entity", local_name("subject"))
-    if subjects is not None:
-        log = log.join(subjects, "entity", "left_semi")
-    clean = triples.clean_facts(log.select(*TRIPLE_COLUMNS))
+def subject_sets(facts: DataFrame) -> DataFrame:
+    """(entity, tokens) of the predicate-character profiles of some facts."""
+    named = facts.filter(~F.col("subject").startswith("_:")).select(*TRIPLE_COLUMNS)
+    clean = triples.clean_facts(named)
     return features.token_sets(features.token_counts(fact_values(clean, "predicates_chars")))
 
 
 class IncrementalLinker:
+    """Clusters of subjects whose state is kept in a folder."""
+
     def __init__(self, spark: SparkSession, root: str, threshold: float = THRESHOLD):
         self.spark, self.root, self.threshold = spark, root.rstrip("/"), threshold
-        self.sets = spark.createDataFrame([], "entity string, tokens array<string>")
-        self.links = spark.createDataFrame([], "entity1 string, entity2 string, distance double")
+
+    def _read(self, name: str, schema: str) -> DataFrame:
+        return commits.read_output(self.spark, self.root, name, schema)
+
+    def _step(self, name: str, batch_key: str, rows) -> None:
+        """Write and commit one output of a batch unless an earlier run did."""
+        if batch_key not in commits.committed_batches(self.spark, self.root, name):
+            commits.write_batch(rows(), self.root, name, batch_key)
 
     def apply(self, batch_lines: DataFrame, batch_key: str) -> None:
-        valid = ntriples.parse_lines(batch_lines).filter(F.col("status") == "valid").select(*TRIPLE_COLUMNS, "loaded_at")
-        if batch_key not in commits.committed_batches(self.spark, self.root, "facts"):
-            commits.write_batch(valid, self.root, "facts", batch_key)
-        # The committed batch files are the source of the touched subjects, so a
-        # lost executor re-reads them instead of re-parsing the lines.
-        batch_facts = commits.read_batch(self.spark, self.root, "facts", batch_key, FACT_SCHEMA)
-        touched = batch_facts.filter(~F.col("subject").startswith("_:")).select(local_name("subject").alias("entity")).distinct()
-        log = commits.read_output(self.spark, self.root, "facts", FACT_SCHEMA)
-        fresh = materialize(subject_sets(log, touched))
-        others = self.sets.join(touched, "entity", "left_anti")
-        all_sets = materialize(others.unionByName(fresh))
-        t1 = touched.select(F.col("entity").alias("entity1"))
-        t2 = touched.select(F.col("entity").alias("entity2"))
-        kept = self.links.join(t1, "entity1", "left_anti").join(t2, "entity2", "left_anti")
-        # New links: one probe of the touched sets against all current sets
-        # (touched ones included), each unordered pair kept once.
-        probe = simjoin.exact_cross_join(fresh, all_sets, self.threshold, "a", "b").filter(F.col("a") != F.col("b"))
-        new = probe.select(
-            F.least("a", "b").alias("entity1"), F.greatest("a", "b").alias("entity2"), "distance"
-        ).dropDuplicates(["entity1", "entity2"])
-        path = f"{self.root}/links/v-{uuid.uuid4().hex}"
-        kept.unionByName(new).write.parquet(path)
-        self.links = self.spark.read.parquet(path)
-        self.sets = all_sets
+        """Add one batch; applying it again changes nothing."""
+        if batch_key in commits.committed_batches(self.spark, self.root, "links"):
+            return
+        valid = ntriples.parse_lines(batch_lines).filter(F.col("status") == "valid")
 
-    def assignment(self) -> DataFrame:
-        return entity_components(self.links, self.sets.select("entity"))
+        def members() -> DataFrame:
+            known = self._read("members", SETS).groupBy("entity").agg(F.max_by("tokens", F.size("tokens")).alias("known"))
+            both = F.array_union("tokens", F.coalesce("known", F.array().cast("array<string>")))
+            return subject_sets(valid).join(known, "entity", "left").select("entity", F.array_sort(both).alias("tokens"))
 
+        self._step("members", batch_key, members)
 
-def incremental_entity_linking(spark: SparkSession, data_dir: str, batch_days: int = 1) -> DataFrame:
-    """(entity, cluster_id) after applying kg_lines in daily batches; links are updated per batch."""
-    lines = table(spark, data_dir, "kg_lines").withColumn("_day", utc_day(F.col("loaded_at")))
+        def unseen() -> DataFrame:
+            now = commits.read_batch(self.spark, self.root, "members", batch_key, SETS)
+            sets = now.select(F.array_join("tokens", " ").alias("entity"), "tokens").dropDuplicates(["entity"])
+            return sets.join(self._read("sets", SETS).select("entity"), "entity", "left_anti")
+
+        self._step("sets", batch_key, unseen)
+        new = commits.read_batch(self.spark, self.root, "sets", batch_key, SETS)
+
+        def links() -> DataFrame:
+            if new.isEmpty():
+                return self.spark.createDataFrame([], LINKS)
+            return simjoin.exact_cross_join(new, self._read("sets", SETS), self.threshold, "a", "b").filter("a != b").select("a", "b", "distance")
+
+        self._step("links", batch_key, links)
+
+    def assignment(self) -> DataFrame:
+        """(entity, cluster_id): the least subject among those linked through the sets that subjects have now."""
+        newest = F.max_by(F.array_join("tokens", " "), F.size("tokens"))  # sets only grow
+        current = self._read("members", SETS).groupBy("entity").agg(newest.alias("set"))
+        used = current.groupBy("set").agg(F.min("entity").alias("least"))
+        links = self._read("links", LINKS)
+        for side in ("a", "b"):
+            links = links.join(used.select(F.col("set").alias(side)), side, "left_semi")
+        group = connected_components(links.select(F.col("a").alias("src"), F.col("b").alias("dst")), used.select(F.col("set").alias("id")), "id", "root")
+        named = used.join(group, F.col("set") == F.col("id")).select("set", "root", "least")
+        least = named.groupBy("root").agg(F.min("least").alias("cluster_id"))
+        return current.join(named.join(least, "root"), "set").select("entity", "cluster_id")
+
+
+def incremental_entity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(entity, cluster_id) after applying the knowledge-graph lines in daily batches."""
+    lines = table(spark, data_dir, "kg_lines")
     linker = IncrementalLinker(spark, scratch_path(spark, "incremental-linking"))
-    days = daily_batches(lines)
-    for i in range(0, len(days), batch_days):
-        chunk = days[i:i + batch_days]
-        batch = lines.filter(F.col("_day").isin(*chunk)).drop("_day")
-        linker.apply(batch, "|".join(str(d) for d in chunk))
+    for day in daily_batches(lines):
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        batch = lines.filter((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1))))
+        linker.apply(batch, day.isoformat())
     return linker.assignment()

@@ -104,8 +104,9 @@ def test_incremental_linking_equals_batch_linking(spark):
     from profilelink.streaming import incremental
 
     lines = lines_df(spark, LINK_LINES)
-    linker = incremental.IncrementalLinker(spark, scratch_path(spark, "inc-link"))
+    folder = scratch_path(spark, "inc-link")
     for day in range(3):
+        linker = incremental.IncrementalLinker(spark, folder)  # opened anew for each batch
         batch = lines.filter(F.col("loaded_at") >= F.lit(T0 + dt.timedelta(days=day))).filter(
             F.col("loaded_at") < F.lit(T0 + dt.timedelta(days=day + 1))
         )
