@@ -2,7 +2,7 @@
 
 A gated recurrent network reads a text word by word and predicts the next word in two
 steps: its class, then the word within the class.  The MODEL_WORDS most frequent words
-have classes of about equal weight and are told apart by the network.  All other words
+have classes by frequency and are told apart by the network.  All other words
 fall into classes by their first two bytes, within which their corpus counts decide;
 every such class keeps room for unseen words, so each text gets a positive probability.
 
@@ -38,7 +38,7 @@ from profilelink.session import materialize
 MODEL_WORDS, COUNTED_WORDS = 2000, 60_000
 HEAD_CLASSES, TAIL_CLASSES = 16, 48
 INPUT, STATE = 12, 16
-LANES, STEPS = 256, 32
+LANES, STEPS = 512, 32
 #: Texts of the sample that gives all partitions a common start, and characters of each.
 START_TEXTS, START_CHARS = 1500, 3000
 SMOOTHING = 0.1
@@ -60,8 +60,8 @@ class Vocabulary:
         n = np.array([c for _, c in counted] + [0] * (len(self.place) - len(counted)), np.float64)
         self.log_count = np.log10(n + SMOOTHING).astype(np.float32)
         known = self.modelled = min(MODEL_WORDS, len(n))
-        mass = np.cumsum(n[:known]) - n[:known] / 2
-        head = np.minimum(mass / max(n[:known].sum(), 1) * HEAD_CLASSES, HEAD_CLASSES - 1).astype(np.int64)
+        mass = np.cumsum(np.sqrt(n[:known]))  # by square roots, frequent words share a class with few others
+        head = np.minimum(mass / max(mass[-1], 1) * HEAD_CLASSES, HEAD_CLASSES - 1).astype(np.int64)
         self.word_class = np.concatenate([head, [HEAD_CLASSES + self.prefix(w) for w in list(self.place)[known:]]]).astype(np.int64)
         self.bounds = np.searchsorted(head, np.arange(HEAD_CLASSES + 1))
         size = np.full(TAIL_CLASSES, SMOOTHING)
@@ -73,6 +73,7 @@ class Vocabulary:
         self.tail_log_size = np.log10(size).astype(np.float32)
         self.class_size = np.concatenate([np.bincount(head, n[:known] + SMOOTHING, HEAD_CLASSES), size])
         self.counts = n
+        self.symbol_class = np.concatenate([head, np.zeros(MODEL_WORDS - known, np.int64), np.arange(HEAD_CLASSES + TAIL_CLASSES)]).astype(np.int16)
 
     @staticmethod
     def prefix(word: bytes) -> int:
@@ -83,7 +84,7 @@ class Vocabulary:
         at = np.fromiter(map(self.place.get, words, repeat(-1)), np.int64, len(words))
         rare = np.flatnonzero(at < 0)
         unknown = [words[i] for i in rare.tolist()]
-        at[rare] = [-1 - HEAD_CLASSES - self.prefix(w) for w in unknown]
+        at[rare] = -1 - HEAD_CLASSES - np.array([crc32(w[:2]) for w in unknown], np.int64) % TAIL_CLASSES
         return at, unknown
 
     def symbols(self, places: np.ndarray) -> np.ndarray:
@@ -107,8 +108,9 @@ class Network:
             random = np.random.default_rng(0)
             for name, scale in (("input", 0.5), ("project", 0.3), ("recur", 0.25)):
                 self.w[name][:] = random.standard_normal(self.SHAPES[name]) * scale
-            self.w["class_bias"][:] = np.log(vocabulary.class_size + SMOOTHING)
-            self.w["word_bias"][:vocabulary.modelled] = np.log(vocabulary.counts[:vocabulary.modelled] + SMOOTHING)
+            self.w["class_bias"][:] = np.log((vocabulary.class_size + SMOOTHING) / (vocabulary.class_size + SMOOTHING).sum())
+            top = vocabulary.counts[:vocabulary.modelled] + SMOOTHING
+            self.w["word_bias"][:vocabulary.modelled] = np.log(top / top.max(initial=1))
 
     @classmethod
     def views(cls, flat: np.ndarray) -> dict[str, np.ndarray]:
@@ -144,18 +146,21 @@ class Network:
         """Add the gradient of one window, cut off at its start."""
         seen, keep, vectors, before, gates, fresh, new = saved
         steps, lanes = seen.shape
-        d_x, d_g = (np.empty((steps, lanes, 3 * STATE), np.float32) for _ in range(2))
+        z, r = gates[:, :, :STATE], gates[:, :, STATE:]
+        to_new, to_z, to_r = (1 - z) * (1 - new * new), (before - new) * z * (1 - z), fresh * r * (1 - r)
+        d_g, d_new = np.empty((steps, lanes, 3 * STATE), np.float32), np.empty((steps, lanes, STATE), np.float32)
         d_h, back = np.zeros((lanes, STATE), np.float32), np.ascontiguousarray(self.w["recur"].T)
         for t in range(steps - 1, -1, -1):
-            d_h = d_h + d_out[t]
-            z, r, n = gates[t, :, :STATE], gates[t, :, STATE:], new[t]
-            d_n = d_h * (1 - z) * (1 - n * n)
-            d_x[t, :, :STATE] = d_h * (before[t] - n) * z * (1 - z)
-            d_x[t, :, STATE:2 * STATE] = d_n * fresh[t] * r * (1 - r)
-            d_x[t, :, 2 * STATE:] = d_n
-            d_g[t, :, :2 * STATE] = d_x[t, :, :2 * STATE]
-            d_g[t, :, 2 * STATE:] = d_n * r
-            d_h = (d_h * z + d_g[t] @ back) * keep[t][:, None]
+            d_h += d_out[t]
+            d_n, g = np.multiply(d_h, to_new[t], out=d_new[t]), d_g[t]
+            np.multiply(d_h, to_z[t], out=g[:, :STATE])
+            np.multiply(d_n, to_r[t], out=g[:, STATE:2 * STATE])
+            np.multiply(d_n, r[t], out=g[:, 2 * STATE:])
+            d_h *= z[t]
+            d_h += g @ back
+            d_h *= keep[t][:, None]
+        d_x = d_g.copy()
+        d_x[:, :, 2 * STATE:] = d_new
         d_x, d_g = d_x.reshape(-1, 3 * STATE), d_g.reshape(-1, 3 * STATE)
         grad["recur"] += before.reshape(-1, STATE).T @ d_g
         grad["bias"] += d_x.sum(axis=0)
@@ -167,16 +172,16 @@ class Network:
     def predict(self, states: np.ndarray, symbols: np.ndarray, grad: dict[str, np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Natural log-probability of each symbol, and the gradient with respect to the states if ``grad`` is given."""
         w, vocabulary = self.w, self.vocabulary
-        of = np.where(symbols < MODEL_WORDS, vocabulary.word_class[np.minimum(symbols, vocabulary.modelled - 1)], symbols - MODEL_WORDS)
+        of = vocabulary.symbol_class[symbols]
         rows = np.arange(len(of))
 
         def softmax(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, true: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             scores = h @ weights
             scores += bias
-            scores -= scores.max(axis=1, keepdims=True)
+            np.minimum(scores, 60, out=scores)  # far above any trained weight; keeps the sum finite
             picked = scores[rows[:len(h)], true]
             np.exp(scores, out=scores)
-            total = scores.sum(axis=1)
+            total = scores @ np.ones(scores.shape[1], np.float32)
             if grad is not None:
                 scores /= total[:, None]
                 scores[rows[:len(h)], true] -= 1
@@ -188,7 +193,7 @@ class Network:
             grad["classes"] += states.T @ error
             grad["class_bias"] += error.sum(axis=0)
             d_states = error @ w["classes"].T
-        order = np.argsort(of.astype(np.int16), kind="stable")
+        order = np.argsort(of, kind="stable")
         cuts = np.searchsorted(of[order], np.arange(HEAD_CLASSES + 1))
         for k in range(HEAD_CLASSES):
             a, b = vocabulary.bounds[k], vocabulary.bounds[k + 1]
@@ -238,12 +243,17 @@ def run(network: Network, texts: list[np.ndarray], rate: float = 0.0, squares: n
         state = states[-1].copy()
         grad_flat = np.zeros_like(network.flat) if rate else None
         grad = Network.views(grad_flat) if rate else None
-        log_p, d_states = network.predict(states[there], true[there], grad)
-        scores += np.bincount(owner[t:t + STEPS][there], log_p, len(texts))
+        if full := there.all():
+            log_p, d_out = network.predict(states.reshape(-1, STATE), true.reshape(-1), grad)
+            scores += np.bincount(owner[t:t + STEPS].reshape(-1), log_p, len(texts))
+        else:
+            log_p, d_out = network.predict(states[there], true[there], grad)
+            scores += np.bincount(owner[t:t + STEPS][there], log_p, len(texts))
         if rate:
-            d_out = np.zeros_like(states)
-            d_out[there] = d_states
-            network.backward(d_out, saved, grad)
+            if not full:
+                d_states, d_out = d_out, np.zeros_like(states)
+                d_out[there] = d_states
+            network.backward(d_out.reshape(states.shape), saved, grad)
             grad_flat /= len(log_p)
             squares *= 0.99
             squares += 0.01 * grad_flat * grad_flat
@@ -285,8 +295,9 @@ def vocabulary_of(counts: DataFrame) -> Vocabulary:
 
 def train(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Weights after every partition has learned from all of its texts."""
-    drawn = texts.select(F.substring("text", 1, START_CHARS).alias("text"), F.xxhash64("id").alias("rank"))
-    sample = [r["text"] for r in drawn.orderBy("rank").limit(START_TEXTS).collect()]
+    share = max(1, int(vocabulary.counts[vocabulary.place[END]]) // START_TEXTS)
+    drawn = texts.filter(F.pmod(F.xxhash64("id"), F.lit(share)) == 0).select(F.substring("text", 1, START_CHARS).alias("text"))
+    sample = [r["text"] for r in drawn.limit(2 * START_TEXTS).collect()]
     first = Network(vocabulary)
     squares = np.full_like(first.flat, 1e-4)
     coded = [vocabulary.symbols(vocabulary.places(words_of(t))[0]) for t in sample]
