@@ -44,27 +44,27 @@ def cluster_members(assignment: DataFrame, entity_col: str = "entity") -> DataFr
     )
 
 
-def cluster_stats(assignment: DataFrame, links: DataFrame, entity_col: str = "entity") -> DataFrame:
-    """One row of counts: n_entities, n_links, n_clusters, n_singletons, max_size, n_multi."""
+def cluster_counts(assignment: DataFrame, cluster_col: str = "cluster_id") -> DataFrame:
+    """One row: n_entities and n_clusters of an assignment with one row per entity."""
+    return assignment.agg(F.count(F.lit(1)).alias("n_entities"), F.countDistinct(cluster_col).alias("n_clusters"))
+
+
+def cluster_stats(assignment: DataFrame, n_links: DataFrame, entity_col: str = "entity") -> DataFrame:
+    """One row of counts: n_entities, n_links, n_clusters, n_singletons, max_size, n_multi.
+
+    ``n_links`` is the one-row table of ``simjoin.count_self_pairs``.
+    """
     sizes = assignment.groupBy("cluster_id").agg(F.countDistinct(entity_col).alias("size"))
-    rows = sizes.select("size", F.lit(0).alias("is_link")).unionByName(
-        links.select(F.lit(None).cast("bigint").alias("size"), F.lit(1).alias("is_link"))
+    rows = sizes.select("size", F.lit(0).cast("bigint").alias("n_links")).unionByName(
+        n_links.select(F.lit(None).cast("bigint").alias("size"), "n_links")
     )
-    is_cluster = F.col("is_link") == 0
     return rows.agg(
         F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("n_entities"),
-        F.sum("is_link").cast("bigint").alias("n_links"),
-        F.sum(F.when(is_cluster, 1).otherwise(0)).cast("bigint").alias("n_clusters"),
-        F.sum(F.when(F.col("size") == 1, 1).otherwise(0)).cast("bigint").alias("n_singletons"),
+        F.sum("n_links").cast("bigint").alias("n_links"),
+        F.count("size").cast("bigint").alias("n_clusters"),
+        F.count_if(F.col("size") == 1).cast("bigint").alias("n_singletons"),
         F.coalesce(F.max("size"), F.lit(0)).cast("bigint").alias("max_size"),
-        F.sum(F.when(F.col("size") >= 2, 1).otherwise(0)).cast("bigint").alias("n_multi"),
-    ).select(
-        "n_entities",
-        F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
-        F.coalesce("n_clusters", F.lit(0)).cast("bigint").alias("n_clusters"),
-        F.coalesce("n_singletons", F.lit(0)).cast("bigint").alias("n_singletons"),
-        "max_size",
-        F.coalesce("n_multi", F.lit(0)).cast("bigint").alias("n_multi"),
+        F.count_if(F.col("size") >= 2).cast("bigint").alias("n_multi"),
     )
 
 
@@ -104,10 +104,20 @@ def star_clusters(rep_links: DataFrame, reps: DataFrame, members: DataFrame) ->
     return lists.select("members").distinct().select("members", F.size("members").alias("size"))
 
 
-def match_degree(links: DataFrame, a: str = "entity1", b: str = "entity2") -> DataFrame:
-    """(entity, n_matches): distinct partners of every entity in at least one link."""
-    both = both_directions(links, a, b).filter(F.col("entity") != F.col("other"))
-    return both.groupBy("entity").agg(F.countDistinct("other").cast("bigint").alias("n_matches"))
+def self_match_degree(rep_links: DataFrame, reps: DataFrame, members: DataFrame) -> DataFrame:
+    """(entity, n_matches) of every entity with a match: its own copies and those of linked sets, counted, not listed."""
+    both = both_directions(rep_links, "rep1", "rep2")
+    linked = both.join(reps.select(F.col("rep").alias("other"), "copies"), "other").select(F.col("entity").alias("rep"), "copies")
+    n = linked.unionByName(reps.select("rep", (F.col("copies") - 1).alias("copies"))).groupBy("rep").agg(F.sum("copies").alias("n_matches"))
+    return members.join(n.filter("n_matches > 0"), "rep").select("entity", "n_matches")
+
+
+def cross_match_degree(rep_links: DataFrame, members: DataFrame, other_reps: DataFrame, own: str = "rep1",
+                       other: str = "rep2") -> DataFrame:
+    """(entity, n_matches) of the entities on side ``own`` of a two-table join that have a match."""
+    sizes = other_reps.select(F.col("rep").alias(other), "copies")
+    n = rep_links.join(sizes, other).groupBy(F.col(own).alias("rep")).agg(F.sum("copies").alias("n_matches"))
+    return members.join(n, "rep").select("entity", "n_matches")
 
 
 def kmeans(features: DataFrame, k: int = 2, seed: int = 1, max_iter: int = 20, features_col: str = "features"):

@@ -112,15 +112,15 @@ def count_vectors(counts: DataFrame, vocab: DataFrame) -> DataFrame:
 
 
 def hashed_tf(counts: DataFrame, num_buckets: int) -> DataFrame:
-    """Hashed term frequencies: bucket = non-negative MurmurHash3 (x86, seed 42) of the token modulo n.
+    """Hashed term frequencies: (entity, bucket, count) with the buckets of MLlib's HashingTF.
 
-    The hash is computed once per distinct token (the same buckets as MLlib's
-    HashingTF) and joined back, so the Python helper never sees repeats.
+    Each distinct token is hashed once, as a text of its own, and joined back.
     """
-    from profilelink.functions.murmur import murmur3
+    from pyspark.ml.feature import HashingTF
 
-    n = max(1, int(num_buckets))
-    buckets = counts.select("token").distinct().select("token", F.pmod(murmur3("token"), F.lit(n)).cast("int").alias("bucket"))
+    hasher = HashingTF(numFeatures=max(1, int(num_buckets)), inputCol="words", outputCol="hashed")
+    words = counts.select("token").distinct().withColumn("words", F.array("token"))
+    buckets = hasher.transform(words).select("token", F.unwrap_udt("hashed")["indices"][0].alias("bucket"))
     return (
         counts.join(buckets, "token")
         .groupBy("entity", "bucket")

@@ -24,6 +24,8 @@ Scale design
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,6 +151,15 @@ def expand_self_pairs(rep_links: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def count_self_pairs(rep_links: DataFrame, reps: DataFrame) -> DataFrame:
+    """One row (n_links): how many rows ``expand_self_pairs`` would have, from the sizes of the groups of copies."""
+    c1 = reps.select(F.col("rep").alias("rep1"), F.col("copies").alias("c1"))
+    c2 = reps.select(F.col("rep").alias("rep2"), F.col("copies").alias("c2"))
+    between = rep_links.join(c1, "rep1").join(c2, "rep2").select((F.col("c1") * F.col("c2")).alias("n"))
+    within = reps.select(F.expr("copies * (copies - 1) div 2").alias("n"))
+    return between.unionByName(within).agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_links"))
+
+
 def expand_cross_pairs(rep_links: DataFrame, left_members: DataFrame, right_members: DataFrame,
                        left_name: str = "left_id", right_name: str = "right_id") -> DataFrame:
     """Entity pairs (left, right, distance) from left/right representative links."""
@@ -226,32 +237,26 @@ def _top_k(pairs: DataFrame, k: int, key: str, other: str) -> DataFrame:
     )
 
 
-def nearest_exact(left: DataFrame, right: DataFrame, k: int = 5, radii: tuple[float, ...] = (0.6, 1.0),
+def nearest_exact(left: DataFrame, right: DataFrame, k: int = 5, radii: tuple[float, ...] = (0.8, 0.9, 1.0),
                   left_name: str = "left_id", right_name: str = "right_id") -> DataFrame:
     """For every right entity its k nearest left entities (distance < 1), ties by left id.
 
     Exact by widening radii: a right entity with at least k partners within a
     radius has its true top k among them; only the others go on to the next
-    radius, and the last radius (1.0) is the full shared-token join.  Each
-    step is written to the checkpoint folder so later steps do not recompute
-    earlier ones.
+    radius, and the last radius (1.0) is the full shared-token join.  Of each
+    step at most k pairs per right entity are written to the checkpoint folder,
+    and those of the last step not at all.
     """
     from profilelink.session import materialize
 
-    pending = materialize(right, "knn-pending")
-    results = None
-    for i, r in enumerate(radii):
-        pairs = materialize(exact_cross_join(left, pending, r, left_name, right_name), "knn-pairs")
-        if i < len(radii) - 1:
-            counts = pairs.groupBy(right_name).agg(F.count(F.lit(1)).alias("_c"))
-            done = materialize(counts.filter(F.col("_c") >= k).select(F.col(right_name).alias("entity")), "knn-done")
-            kept = pairs.join(done.withColumnRenamed("entity", right_name), right_name, "left_semi")
-            pending = materialize(pending.join(done, "entity", "left_anti"), "knn-pending")
-        else:
-            kept = pairs
-        top = _top_k(kept, k, right_name, left_name)
-        results = top if results is None else results.unionByName(top)
-    return results.select(right_name, left_name, "distance", "rank")
+    pending, found = right, []
+    for r in radii[:-1]:
+        top = materialize(_top_k(exact_cross_join(left, pending, r, left_name, right_name), k, right_name, left_name), "knn-top")
+        done = top.filter(F.col("rank") == k).select(right_name)
+        found.append(top.join(done, right_name, "left_semi"))
+        pending = materialize(pending.join(done.withColumnRenamed(right_name, "entity"), "entity", "left_anti"), "knn-pending")
+    found.append(_top_k(exact_cross_join(left, pending, radii[-1], left_name, right_name), k, right_name, left_name))
+    return reduce(DataFrame.unionByName, found).select(right_name, left_name, "distance", "rank")
 
 
 def nearest_minhash(left: DataFrame, right: DataFrame, k: int = 5, num_tables: int = 3, seed: int = 1,

@@ -1,8 +1,8 @@
 """CRM tables: schema-signature clustering, row scrubbing, load validation, customer deduplication.
 
 The four CRM exports are header-less CSV files whose columns are named by
-position (see ``CRM_COLUMNS``); ``read_crm_csv`` reads them that way.  The jobs
-below take the tables as loaded DataFrames.
+position (see ``CRM_COLUMNS``).  Schema clustering and load validation read these
+files; the other jobs read the loaded tables.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from profilelink.operators import clusters, features, simjoin, triples
 from profilelink.operators.profiles import row_profiles, row_scrub_text
 from profilelink.plans.common import link_entities, materialize, table
+from profilelink.plans.runs import RunFolder
 from profilelink.sources.tables import read_table
 
 # Positional column names of the header-less CRM exports.
@@ -37,6 +38,10 @@ def read_crm_csv(spark: SparkSession, csv_dir: str, name: str) -> DataFrame:
     return read_table(spark, f"{csv_dir.rstrip('/')}/{name}", header=False, names=CRM_COLUMNS[name])
 
 
+def _exports(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+    return {n: read_crm_csv(spark, csv_dir, n) for n in CRM_TABLES}
+
+
 # ---------------------------------------------------------- signatures ----
 
 def signature_entities(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
@@ -51,37 +56,45 @@ def signature_entities(tables: Iterable[tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-def _tables(spark: SparkSession, data_dir: str, names: Iterable[str]) -> list[tuple[str, DataFrame]]:
-    return [(n, table(spark, data_dir, n)) for n in names]
-
-
 def schema_signature(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signature_entities(_tables(spark, data_dir, CRM_TABLES))
+    return signature_entities((n, table(spark, data_dir, n)) for n in CRM_TABLES)
 
 
 def cluster_signature_entities(ents: DataFrame, threshold: float = THRESHOLD, share: float | None = SHARE) -> DataFrame:
-    """(entity, source_table, cluster_id): entities clustered by their signature texts.
+    """(entity, source_table, cluster_id): entities clustered by the signature of their table.
 
-    Rows of one table share one token set, so linking runs on a handful of
-    representatives however many rows there are.
+    Only one signature per table is compared; the number of its entities weighs its
+    words in the vocabulary.  Entities without an id are left out.
     """
-    ents = materialize(ents)
-    counts = features.token_counts(ents.select("entity", F.col("attributes").alias("value")))
-    assign = link_entities(counts, threshold, share).assignment()
-    return ents.join(assign, "entity").select("entity", "source_table", "cluster_id")
-
+    ents = ents.filter(F.col("entity").isNotNull())
+    tables = materialize(
+        ents.groupBy("source_table", "attributes").agg(F.count(F.lit(1)).alias("n"), F.min("entity").alias("least"))
+    )
+    words = features.token_counts(tables.select(F.col("source_table").alias("entity"), F.col("attributes").alias("value")))
+    sizes = tables.select(F.col("source_table").alias("entity"), "n")
+    words = words.join(sizes, "entity").select("entity", "token", (F.col("tf") * F.col("n")).alias("tf"))
+    groups = link_entities(words, threshold, share).assignment().select(F.col("entity").alias("source_table"), F.col("cluster_id").alias("root"))
+    groups = tables.join(groups, "source_table")
+    least = groups.groupBy("root").agg(F.min("least").alias("cluster_id"))
+    named = materialize(groups.join(least, "root").select("source_table", "cluster_id"))
+    return ents.join(named, "source_table").select("entity", "source_table", "cluster_id")
 
-def signature_clusters(spark: SparkSession, data_dir: str, names: Iterable[str]) -> DataFrame:
-    return cluster_signature_entities(signature_entities(_tables(spark, data_dir, names)))
 
+def schema_clustering_run(spark: SparkSession, tables: Iterable[tuple[str, DataFrame]], out_dir: str | None = None) -> RunFolder:
+    """Clusters named tables by their column names.
 
-def crm_schema_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    return signature_clusters(spark, data_dir, CRM_TABLES)
+    The run's folder keeps the ``entities``, their ``assignment`` and a ``report`` with the numbers of entities and clusters.
+    """
+    run = RunFolder(spark, "schema-clustering", out_dir)
+    ents = run.step("entities", lambda: signature_entities(tables))
+    assigned = run.step("assignment", lambda: cluster_signature_entities(ents))
+    run.step("report", lambda: clusters.cluster_counts(assigned))
+    return run
 
 
-def crm_schema_clustering_csv(spark: SparkSession, csv_dir: str) -> DataFrame:
-    """The same clustering over the header-less CSV exports in ``csv_dir``."""
-    return cluster_signature_entities(signature_entities([(n, read_crm_csv(spark, csv_dir, n)) for n in CRM_TABLES]))
+def crm_schema_clustering(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(entity, source_table, cluster_id): the rows of the header-less CRM exports in ``csv_dir``, clustered by column names."""
+    return schema_clustering_run(spark, _exports(spark, csv_dir).items(), out_dir).read("assignment")
 
 
 def _table_signatures(spark: SparkSession, data_dir: str):
@@ -150,12 +163,17 @@ def triples_from_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.distinct()
 
 
-def customer_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(customer_number, cluster_id): customers entered more than once, clustered by row values."""
+def customer_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(customer_number, cluster_id): customers entered more than once, clustered by row values.
+
+    The run's folder keeps this ``assignment`` and a ``report`` with the numbers of customers and clusters.
+    """
+    run = RunFolder(spark, "customer-dedup", out_dir)
     prof = row_profiles(table(spark, data_dir, "crm_customers"), "values")
     counts = features.token_counts(prof.withColumnRenamed("attributes", "value"))
-    assign = link_entities(counts, THRESHOLD, None).assignment()
-    return assign.select(F.col("entity").alias("customer_number"), "cluster_id")
+    assigned = run.step("assignment", lambda: link_entities(counts, THRESHOLD, None).assignment().withColumnRenamed("entity", "customer_number"))
+    run.step("report", lambda: clusters.cluster_counts(assigned))
+    return assigned
 
 
 # ---------------------------------------------------------- validation ----
@@ -168,7 +186,7 @@ def _trimmed(df: DataFrame) -> DataFrame:
 
 
 def validation_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, check_name, key, row...) one row per violating input row (repeats kept)."""
+    """(table_name, check_name, key, row as JSON): one row per check and violating input row (repeats kept)."""
     t = {n: _trimmed(df) for n, df in tables.items()}
     keys = {
         "crm_employees": F.col("employeeNumber"),
@@ -179,7 +197,8 @@ def validation_violations(tables: dict[str, DataFrame]) -> DataFrame:
     out = []
 
     def add(name: str, check: str, rows: DataFrame):
-        out.append(rows.select(F.lit(name).alias("table_name"), F.lit(check).alias("check_name"), keys[name].alias("key")))
+        row = F.to_json(F.struct(*CRM_COLUMNS[name])).alias("row")
+        out.append(rows.select(F.lit(name).alias("table_name"), F.lit(check).alias("check_name"), keys[name].alias("key"), row))
 
     for name, df in t.items():
         cols = df.columns
@@ -211,10 +230,14 @@ def validation_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return res
 
 
-def crm_load_validate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(table_name, check_name, n_rows, example_key) per failed check."""
-    tables = {n: table(spark, data_dir, n) for n in CRM_TABLES}
-    v = validation_violations(tables)
-    return v.groupBy("table_name", "check_name").agg(
+def crm_load_validate(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(table_name, check_name, n_rows, example_key) per failed check of the header-less CRM exports in ``csv_dir``.
+
+    The run's folder keeps each table under its name with its column names, and in ``quarantine`` the violating rows.
+    """
+    run = RunFolder(spark, "crm-load", out_dir)
+    loaded = {n: run.step(n, lambda df=df: df) for n, df in _exports(spark, csv_dir).items()}
+    bad = run.step("quarantine", lambda: validation_violations(loaded))
+    return bad.groupBy("table_name", "check_name").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.min("key").alias("example_key")
     )

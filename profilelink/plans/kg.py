@@ -14,6 +14,7 @@ from profilelink.operators import clusters, evaluate, features, simjoin, triples
 from profilelink.operators.graph import connected_components
 from profilelink.operators.profiles import fact_values, profiles_from_facts
 from profilelink.plans.common import Linked, link_entities, materialize, table
+from profilelink.plans.runs import RunFolder
 from profilelink.sources import ntriples
 
 KB_NAMESPACE = "http://kb.example.org/resource/"
@@ -36,16 +37,26 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ reading -----
 
-def read_ntriples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid lines as typed triples (repeats kept)."""
-    return valid(spark, data_dir)
-
-
 def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Malformed lines with line_id, source and reason."""
     return ntriples.quarantine(parsed_lines(spark, data_dir))
 
 
+def read_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid lines as typed triples (repeats kept).
+
+    The run's folder gets ``set_aside``, every other line with its status and reason, and
+    ``report``, the numbers of malformed and skipped (blank or comment) lines per source.
+    """
+    run = RunFolder(spark, "read-ntriples", out_dir)
+    parsed = parsed_lines(spark, data_dir)
+    rest = run.step("set_aside", lambda: parsed.filter("status != 'valid'").select("line_id", "source", "status", "reason", "line"))
+    run.step("report", lambda: rest.groupBy("source").agg(
+        F.count_if(F.col("status") == "malformed").alias("n_malformed"), F.count_if(F.col("status") == "skipped").alias("n_skipped")
+    ))
+    return ntriples.valid_triples(parsed)
+
+
 def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each load stage, from raw lines to profiled subjects."""
     p = parsed_lines(spark, data_dir)
@@ -182,33 +193,48 @@ def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------- clustering -----
 
-def predicate_links(spark: SparkSession, data_dir: str, share: float | None = 0.70, threshold: float = 0.40) -> Linked:
-    """Subjects linked by their character-deduplicated predicate profiles."""
-    counts = features.token_counts(fact_values(facts(spark, data_dir), "predicates_chars"))
-    return link_entities(counts, threshold, share)
+def predicate_links(clean: DataFrame, share: float | None = 0.70, threshold: float = 0.40) -> Linked:
+    """Subjects of clean facts linked by their character-deduplicated predicate profiles."""
+    return link_entities(features.token_counts(fact_values(clean, "predicates_chars")), threshold, share)
+
+
+def entity_clustering_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> RunFolder:
+    """From lines to clustered subjects, every table kept in the run's folder.
+
+    ``quarantine``: malformed lines; ``facts``: clean facts, from which a run that was cut
+    short goes on; ``assignment``: (entity, cluster_id); ``report``: numbers of entities and
+    clusters, and the silhouette over count vectors.
+    """
+    run = RunFolder(spark, "entity-clustering", out_dir)
+    run.step("quarantine", lambda: quarantined_lines(spark, data_dir))
+    clean = run.step("facts", lambda: triples_clean(spark, data_dir))
+    if not run.has("report"):
+        linked = predicate_links(clean)
+        assigned = run.step("assignment", linked.assignment)
+        run.step("report", lambda: evaluate.silhouette_sparse(linked.count_vectors(), assigned))
+    return run
 
 
-def rdf_entity_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+def rdf_entity_clustering(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """(entity, cluster_id): subjects clustered by predicate profiles at distance < 0.40, 0.70 vocabulary."""
-    return predicate_links(spark, data_dir).assignment()
+    return entity_clustering_run(spark, data_dir, out_dir).read("assignment")
 
 
 def rdf_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(entity1, entity2, distance): similar subjects by predicate profile, full vocabulary, distance < 0.45."""
-    return predicate_links(spark, data_dir, share=1.00, threshold=0.45).entity_pairs()
+    return predicate_links(facts(spark, data_dir), share=1.00, threshold=0.45).entity_pairs()
 
 
 def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean fact with the cluster of its subject."""
-    assign = rdf_entity_clustering(spark, data_dir)
-    f = facts(spark, data_dir).select(F.col("s").alias("entity"), F.col("p").alias("predicate"), F.col("o").alias("object"))
-    return f.join(assign, "entity").select("cluster_id", "entity", "predicate", "object")
+    run = entity_clustering_run(spark, data_dir)
+    f = run.read("facts").select(F.col("s").alias("entity"), F.col("p").alias("predicate"), F.col("o").alias("object"))
+    return f.join(run.read("assignment"), "entity").select("cluster_id", "entity", "predicate", "object")
 
 
 def silhouette_kg_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of the predicate-profile clusters over their count vectors."""
-    linked = predicate_links(spark, data_dir)
-    return evaluate.silhouette_sparse(linked.count_vectors(), linked.assignment())
+    return entity_clustering_run(spark, data_dir).read("report")
 
 
 def preset_mode_joins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,10 +280,13 @@ def sameas_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     linked = link_entities(counts, 0.80, None)
     profiled = clean.select(F.col("s").alias("entity")).distinct()
     assign = materialize(linked.assignment())
-    pairs = linked.entity_pairs()
-    direct = pairs.select(F.col("entity1").alias("x"), F.col("entity2").alias("y"))
-    t = truth.select("a", "b", F.least("a", "b").alias("x"), F.greatest("a", "b").alias("y"))
-    t = t.join(direct.withColumn("linked", F.lit(1)), ["x", "y"], "left")
+    # Two subjects are linked if they share one token set or if their sets are linked.
+    t = truth
+    for side in ("a", "b"):
+        t = t.join(linked.members.select(F.col("entity").alias(side), F.col("rep").alias(f"set_{side}")), side, "left")
+    t = t.withColumn("rep1", F.least("set_a", "set_b")).withColumn("rep2", F.greatest("set_a", "set_b"))
+    t = t.join(linked.rep_links.select("rep1", "rep2", F.lit(1).alias("near")), ["rep1", "rep2"], "left")
+    t = t.withColumn("linked", F.when(F.col("set_a") == F.col("set_b"), 1).otherwise(F.col("near")))
     ca = assign.select(F.col("entity").alias("a"), F.col("cluster_id").alias("ca"))
     cb = assign.select(F.col("entity").alias("b"), F.col("cluster_id").alias("cb"))
     t = t.join(ca, "a", "left").join(cb, "b", "left")

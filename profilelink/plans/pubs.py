@@ -16,7 +16,9 @@ from profilelink.operators.graph import connected_components
 from profilelink.operators.profiles import row_profiles, union_profiles as _union_profiles
 from profilelink.plans.common import materialize, table
 from profilelink.plans import restaurants
-from profilelink.session import scratch_path
+from profilelink.plans.crm import schema_clustering_run
+from profilelink.plans.runs import RunFolder
+from profilelink.sources.tables import read_table, union_all
 
 LEFT, RIGHT, TRUTH = "pubs_left", "pubs_right", "pub_truth"
 THRESHOLD = 0.447
@@ -88,12 +90,25 @@ def nearest_minhash(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame
     return simjoin.nearest_minhash(left, right, k)
 
 
-def pub_linkage(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
+def linked_papers(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """(left_id, right_id, distance): exact pairs over the joint 0.65 vocabulary."""
     left, right = _sets(spark, data_dir, capped=True)
     return simjoin.exact_cross_join(left, right, threshold)
 
 
+def linkage_run(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, out_dir: str | None = None) -> RunFolder:
+    """Links the papers; the run's folder keeps the ``pairs`` and their ``report`` of precision, recall and F1."""
+    run = RunFolder(spark, "paper-linkage", out_dir)
+    pairs = run.step("pairs", lambda: linked_papers(spark, data_dir, threshold))
+    run.step("report", lambda: evaluate.pair_scores(pairs, truth(spark, data_dir)))
+    return run
+
+
+def pub_linkage(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, out_dir: str | None = None) -> DataFrame:
+    """(left_id, right_id, distance): the written pairs of a linkage run."""
+    return linkage_run(spark, data_dir, threshold, out_dir).read("pairs")
+
+
 def truth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct truth pairs with both ids present."""
     t = table(spark, data_dir, TRUTH)
@@ -105,8 +120,7 @@ def read_ground_truth(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pair_scores(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    pred = pub_linkage(spark, data_dir, threshold)
-    return evaluate.pair_scores(pred, truth(spark, data_dir)).select("n_pred", "n_truth", "tp", "precision", "recall", "f1")
+    return linkage_run(spark, data_dir, threshold).read("report")
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: tuple[float, ...] = SWEEP) -> DataFrame:
@@ -118,7 +132,7 @@ def threshold_sweep(spark: SparkSession, data_dir: str, thresholds: tuple[float,
     from pyspark.sql import Window
 
     ths = sorted(float(x) for x in thresholds)
-    pairs = pub_linkage(spark, data_dir, max(ths))
+    pairs = linked_papers(spark, data_dir, max(ths))
     t = truth(spark, data_dir).withColumn("in_t", F.lit(1))
     n_truth = t.count()
     scored = pairs.join(t, ["left_id", "right_id"], "left").fillna(0, subset=["in_t"])
@@ -174,39 +188,26 @@ def union_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union_profiles(parts)
 
 
-def source_schema_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(entity, source_table, cluster_id): header sources clustered by schema signature."""
-    from profilelink.plans.crm import signature_clusters
-
-    return signature_clusters(spark, data_dir, (restaurants.SOURCE, LEFT, RIGHT))
+def source_schema_clustering(spark: SparkSession, csv_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(entity, source_table, cluster_id): the CSV sources with header in ``csv_dir``, clustered by their column names."""
+    sources = [(n, read_table(spark, f"{csv_dir.rstrip('/')}/{n}")) for n in (restaurants.SOURCE, LEFT, RIGHT)]
+    return schema_clustering_run(spark, sources, out_dir).read("assignment")
 
 
 def match_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """(entity, source, n_matches) over restaurant self links and paper cross links."""
-    r = restaurants.exact_self_join(spark, data_dir).select(
-        F.concat(F.lit("restaurants_"), "entity1").alias("entity1"), F.concat(F.lit("restaurants_"), "entity2").alias("entity2")
-    )
-    p = exact_two_table_join(spark, data_dir).select(
-        F.concat(F.lit("pubs_left_"), "left_id").alias("entity1"), F.concat(F.lit("pubs_right_"), "right_id").alias("entity2")
-    )
-    deg = clusters.match_degree(r.unionByName(p))
-    source = (
-        F.when(F.col("entity").startswith("restaurants_"), "restaurants")
-        .when(F.col("entity").startswith("pubs_left_"), "pubs_left")
-        .otherwise("pubs_right")
-    )
-    return deg.select("entity", source.alias("source"), "n_matches")
-
-
-def write_pub_pairs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
-    """Write the linked paper pairs as Parquet (left_id, right_id, distance) and return the folder."""
-    pairs = pub_linkage(spark, data_dir)
-    path = out_dir or scratch_path(spark, "pub-pairs")
-    pairs.write.parquet(path)
-    return path
-
-
-def linkage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair scores of the written pairs: the report a linkage run ends with."""
-    path = write_pub_pairs(spark, data_dir)
-    return evaluate.pair_scores(spark.read.parquet(path), truth(spark, data_dir))
+    reps, members = (materialize(x) for x in simjoin.collapse_identical(materialize(restaurants.sets(spark, data_dir))))
+    links = simjoin.rep_self_links(reps, restaurants.THRESHOLD)
+    (lr, lm), (rr, rm) = (simjoin.collapse_identical(sets) for sets in _sets(spark, data_dir, capped=False))
+    lr, rr = materialize(lr), materialize(rr)
+    cross = materialize(simjoin.rep_cross_links(lr, rr, THRESHOLD))
+    parts = {
+        restaurants.SOURCE: clusters.self_match_degree(materialize(links), reps, members),
+        LEFT: clusters.cross_match_degree(cross, lm, rr, "rep1", "rep2"),
+        RIGHT: clusters.cross_match_degree(cross, rm, lr, "rep2", "rep1"),
+    }
+    named = [
+        d.select(F.concat(F.lit(f"{source}_"), "entity").alias("entity"), F.lit(source).alias("source"), "n_matches")
+        for source, d in parts.items()
+    ]
+    return union_all(named)

@@ -16,6 +16,7 @@ from profilelink.operators import clusters, evaluate, features, simjoin
 from profilelink.operators.graph import graph_index as _graph_index
 from profilelink.operators.profiles import row_profiles
 from profilelink.plans.common import Linked, link_entities, materialize, table
+from profilelink.plans.runs import RunFolder
 from profilelink.sinks import writers
 
 SOURCE = "restaurants"
@@ -101,9 +102,15 @@ def minhash_recall_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ clusters ----
 
-def restaurant_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(id, cluster_id) for every distinct id with a non-empty capped token set."""
-    return linked(spark, data_dir).assignment().select(F.col("entity").alias("id"), "cluster_id")
+def restaurant_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(id, cluster_id) for every distinct id with a non-empty capped token set.
+
+    The run's folder keeps this ``assignment`` and a ``report`` with the numbers of entities and clusters.
+    """
+    run = RunFolder(spark, "restaurant-dedup", out_dir)
+    assigned = run.step("assignment", lambda: connected_components(spark, data_dir).withColumnRenamed("entity", "id"))
+    run.step("report", lambda: clusters.cluster_counts(assigned))
+    return assigned
 
 
 def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +123,7 @@ def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     lk = linked(spark, data_dir)
-    return clusters.cluster_stats(lk.assignment(), lk.entity_pairs())
+    return clusters.cluster_stats(lk.assignment(), simjoin.count_self_pairs(lk.rep_links, lk.reps))
 
 
 def star_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,9 +48,9 @@ def _markers(spark: SparkSession, root: str, name: str) -> dict[str, str]:
     return chosen
 
 
-def committed(spark: SparkSession, root: str, name: str) -> list[str]:
-    """Folders of the chosen attempt of every committed batch of ``name`` (one per batch)."""
-    return [f"{root.rstrip('/')}/{name}/{a}" for a in _markers(spark, root, name).values()]
+def committed(spark: SparkSession, root: str, name: str, after: str = "") -> list[str]:
+    """Folders of the chosen attempt of every committed batch of ``name`` whose key is greater than ``after``."""
+    return [f"{root.rstrip('/')}/{name}/{a}" for key, a in _markers(spark, root, name).items() if key > after]
 
 
 def read_batch(spark: SparkSession, root: str, name: str, batch_key: str, schema: str) -> DataFrame:
@@ -63,9 +63,9 @@ def committed_batches(spark: SparkSession, root: str, name: str) -> set[str]:
     return set(_markers(spark, root, name))
 
 
-def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
-    """Union of the committed attempts of ``name``; empty with ``schema`` when none."""
-    paths = committed(spark, root, name)
+def read_output(spark: SparkSession, root: str, name: str, schema: str, after: str = "") -> DataFrame:
+    """Union of the committed attempts of ``name`` with keys greater than ``after``; empty with ``schema`` when none."""
+    paths = committed(spark, root, name, after)
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

@@ -15,8 +15,6 @@ clusters are formed.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ from profilelink.session import scratch_path
 from profilelink.sources import ntriples
 from profilelink.sources.ntriples import TRIPLE_COLUMNS
 from profilelink.streaming import commits
-from profilelink.streaming.upsert import daily_batches
+from profilelink.streaming.upsert import each_day
 
 THRESHOLD = 0.40
 SETS = "entity string, tokens array<string>"
@@ -103,8 +101,6 @@ def incremental_entity_linking(spark: SparkSession, data_dir: str) -> DataFrame:
     """(entity, cluster_id) after applying the knowledge-graph lines in daily batches."""
     lines = table(spark, data_dir, "kg_lines")
     linker = IncrementalLinker(spark, scratch_path(spark, "incremental-linking"))
-    for day in daily_batches(lines):
-        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
-        batch = lines.filter((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(start + dt.timedelta(days=1))))
-        linker.apply(batch, day.isoformat())
+    for day, batch in each_day(lines):
+        linker.apply(batch, day)
     return linker.assignment()

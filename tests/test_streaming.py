@@ -122,3 +122,15 @@ def test_incremental_linking_equals_batch_linking(spark):
     assert got == want
     assert got["A"] == got["C"] != got["B"]
     assert got["D"] == got["E"]
+
+
+def test_profile_table_goes_on_when_reopened(spark, monkeypatch):
+    monkeypatch.setattr(upsert, "COMPACT_EVERY", 2)
+    lines = lines_df(spark)
+    whole = upsert.run_daily(spark, lines, scratch_path(spark, "upsert-whole")).read()
+    folder = scratch_path(spark, "upsert-reopened")
+    for day, batch in upsert.each_day(lines):
+        upsert.ProfileTable(spark, folder).apply(batch, day)  # opened anew for each day
+    assert commits.committed_batches(spark, folder, "snapshots")
+    assert sorted(map(tuple, upsert.ProfileTable(spark, folder).read().collect())) == sorted(map(tuple, whole.collect()))
+    assert {r.entity for r in whole.collect()} == {"A", "B", "C"}
