@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelink.functions.text import local_name
-from profilelink.operators import clusters, evaluate, features, simjoin, triples
+from profilelink.operators import evaluate, features, simjoin, triples
 from profilelink.operators.graph import connected_components
 from profilelink.operators.profiles import fact_values, profiles_from_facts
 from profilelink.plans.common import Linked, link_entities, materialize, table

@@ -18,7 +18,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from profilelink.functions.text import local_name
 from profilelink.operators import features, simjoin, triples
 from profilelink.operators.graph import connected_components
 from profilelink.operators.profiles import fact_values
