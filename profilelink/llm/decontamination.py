@@ -1,53 +1,104 @@
 """Finding benchmark items in a corpus, re-parameterised questions included.
 
-Texts are reduced to templates: numbers, names and units become typed placeholders,
-everything else lower-case words.  A name is a capitalised word after a word that
-ends in a lower-case letter.  Windows of eight template words are hashed and joined
-between documents and benchmark.  Windows that match at one offset between document
-and item form a candidate.  Where both sides have placeholders, the values are then
-compared: a real copy with other numbers or names replaces each benchmark value by
-one and the same new value throughout.  Candidates that do not are dropped.
-
-Items of fewer than eight words are too short to be told from chance and are never
-reported.  Null and empty texts match nothing, nor do rows with a null id.  Repeated
-rows count once.  Columns other than id and text are not looked at.
+Texts are compared in two forms.  One is their lower-case words, which finds copies
+in any letter case.  The other is a template: numbers, names and units become typed
+placeholders, everything else lower-case words.  No placeholder for a
+name depends on what stands before it.  Windows of eight words are hashed and joined between documents and
+benchmark.  Windows that match at one offset between document and item form a match.
+
+Matches by exact words always stand.  For matches by template the values are compared:
+a real copy with other names replaces each name by one and the same new name.  Others
+are dropped.  Numbers may
+change freely, since equal numbers in a question can stand for unrelated quantities.
+
+Items shorter than a window are never reported.  Null and empty texts match nothing, nor do rows with a null id.
+Repeated rows count once.  Columns other than id and text are not looked at.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from profilelink.session import materialize
 
-#: Words in a window, and matching windows at one offset that make a candidate (13 words in a row, or a whole shorter item).
+#: Words in a window, and matching windows at one offset that make a match (13 words in a row, or a whole shorter item).
 WINDOW, LEAST_WINDOWS = 8, 6
+#: Words besides placeholders that a template shorter than a window needs to be told from chance.
+LEAST_PLAIN = 4
 #: Up to this many benchmark windows are broadcast (16 bytes each); beyond it the join shuffles.
 BROADCAST_WINDOWS = 1_000_000
 
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|g|kg|mg|lb|oz|t|ml|l|s|ms|min|h|hr|hrs|hours?|minutes?|seconds?|days?|weeks?|months?|years?|"
          "meters?|metres?|miles?|feet|inches|liters?|litres?|grams?|pounds?|dollars?|cents?|euros?|usd|eur|percent|mph|kmh")
+NUMBER = r"\p{L}*+\p{N}[\p{L}\p{N}]*+"
+CAPITALISED = r"\p{Lu}\p{L}*+(?!\p{N})"
+NAME = CAPITALISED
 
 
 def plain_words(text: Column) -> Column:
-    """Letters and digits in words parted by single spaces."""
-    return F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
+    """Lower-case words of letters and digits."""
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " ")), " "), "")
+
+
+def values(text: Column) -> Column:
+    """The text's words as written, with whole numbers and runs of capitalised words as one each."""
+    return F.regexp_extract_all(text, F.lit(rf"{NUMBER}|{NAME}|[\p{{L}}\p{{N}}]++"), F.lit(0))
 
 
 def template(words: Column) -> Column:
-    """The same number of words, with placeholders #n (number), #u (unit after a number) and #p (name)."""
-    named = F.regexp_replace(words, r"(?<=\p{Ll} )\p{Lu}[\p{L}\p{N}]*", "#p")
-    numbered = F.regexp_replace(named, r"(?<![^ ])[\p{L}\p{N}]*\p{N}[\p{L}\p{N}]*", "#n")
-    return F.lower(F.regexp_replace(numbered, rf"(?<=#n )(?i:{UNITS})(?![^ ])", "#u"))
+    """As many words as ``values`` gave, with placeholders #n (number), #u (unit after a number) and #p (name)."""
+    numbered = F.regexp_replace(F.array_join(words, "|"), r"(?<![^|])[^|\p{N}]*+\p{N}[^|]*+", "#n")
+    measured = F.regexp_replace(numbered, rf"(?<=#n[|])(?!In(?![^|]))(?i:{UNITS})(?![^|])", "#u")  # "In" starts a sentence
+    return F.array_remove(F.split(F.lower(F.regexp_replace(measured, r"(?<![^|])\p{Lu}[^|]*+", "#p")), "[|]"), "")
+
+
+def not_placeholder(word: Column) -> Column:
+    return ~word.startswith("#")
+
+
+def windows(texts: DataFrame, key: str, lengths: list[int], exact: bool) -> DataFrame:
+    """(key, place, window): a hash for each window of plain words or template words, of each length."""
+    words = plain_words(F.col("text")) if exact else template(values(F.col("text")))
+    long = texts.select(key, words.alias("words")).select(key, "words", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
+    hashed = F.when(F.size("words") >= F.col("length"), F.transform(
+        F.sequence(F.lit(1), F.size("words") - F.col("length") + 1), lambda i: hash_of(F.slice("words", i, F.col("length")), exact)))
+    return long.select(key, F.posexplode(hashed).alias("place", "window"))
+
+
+def hash_of(words: Column, exact: bool) -> Column:
+    """Hashes of plain and of template words never meet."""
+    return F.xxhash64(words) if exact else F.bitwise_not(F.xxhash64(words))
+
+
+def item_windows(items: DataFrame, exact: bool) -> DataFrame:
+    """(item, exact, length, of, item_place, window): windows to look for, and how many the item has.
+
+    Windows of placeholders alone say nothing and are left out.
+    """
+    plain = plain_words(F.col("text"))
+    words = plain if exact else template(values(F.col("text")))
+    cut = items.select("item", F.xxhash64("text").alias("of_text"), F.size(plain).alias("n_plain"), words.alias("words")).withColumn("length", F.least(F.lit(WINDOW), F.size("words")))
+    if exact:
+        cut = cut.filter(F.col("length") == WINDOW)
+    else:
+        cut = cut.filter((F.col("n_plain") >= WINDOW) & ((F.col("length") == WINDOW) | (F.size(F.filter("words", not_placeholder)) >= LEAST_PLAIN)))
+    parts = F.transform(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1), lambda i: F.slice("words", i, F.col("length")))
+    hashed = F.transform(parts, lambda w: F.when(F.lit(exact) | F.exists(w, not_placeholder), hash_of(w, exact)))
+    found = cut.select("item", "of_text", "length", F.posexplode(hashed).alias("item_place", "window")).filter("window is not null")
+    of = F.count("*").over(Window.partitionBy("item", "of_text")).alias("of")
+    return found.select("item", F.lit(exact).alias("exact"), "length", of, "item_place", "window")
+
+
+def names(pairs: Column) -> Column:
+    """Old and new name of each slot but numbers; "If Alice" is Alice."""
+    return F.transform(F.filter(pairs, lambda p: p["kind"] != "#n"), lambda p: F.struct(
+        *[F.lower(F.regexp_extract(p[side], r"\p{L}+$", 0)).alias(side) for side in ("old", "new")]))
 
 
-def windows(texts: DataFrame, key: str) -> DataFrame:
-    """(key, place, window, of): a hash for each window of template words, and how many the text has."""
-    words = F.split(template(plain_words(F.col("text"))), " ")
-    hashed = F.when(F.size("words") >= WINDOW, F.transform(
-        F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)), lambda i: F.xxhash64(F.slice("words", i, WINDOW))))
-    of = (F.size("words") - (WINDOW - 1)).alias("of")
-    return texts.select(key, words.alias("words")).select(key, of, F.posexplode(hashed).alias("place", "window"))
+def consistent(named: str) -> Column:
+    """Whether each name has one and the same new name throughout."""
+    return F.size(F.array_distinct(named)) == F.size(F.array_distinct(F.transform(named, lambda p: p["old"])))
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -56,37 +107,48 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 
     (id, item, n_windows, first_word, n_words, n_slots, n_changed): the best match's
     windows, its place and length in the document in words, its placeholders, and how
-    many of them hold another value than the benchmark has.
+    many of them hold another value than the benchmark has.  Matches by template come
+    first; those by exact words alone have no placeholders.
     """
     texts = docs.select(F.col(id_col).alias("doc"), F.col(text_col).alias("text"))
     items = materialize(benchmark.select(F.col(item_col).alias("item"), F.col(item_text_col).alias("text")).dropna().distinct(), "items")
-    wanted = materialize(windows(items, "item"), "item-windows").withColumnRenamed("place", "item_place")
+    wanted = materialize(item_windows(items, True).union(item_windows(items, False)), "item-windows")
+    lengths = {exact: sorted(r["length"] for r in wanted.filter(F.col("exact") == exact).select("length").distinct().collect()) or [WINDOW]
+               for exact in (True, False)}
     if wanted.count() <= BROADCAST_WINDOWS:
         wanted = F.broadcast(wanted)
     offset = (F.col("place") - F.col("item_place")).alias("offset")
-    runs = (windows(texts, "doc").drop("of").join(wanted, "window").groupBy("doc", "item", offset)
-            .agg(F.collect_set("place").alias("places"), F.max("of").alias("of"))
+    found = windows(texts, "doc", lengths[True], True).union(windows(texts, "doc", lengths[False], False))
+    runs = (found.join(wanted, "window").groupBy("doc", "item", "exact", offset)
+            .agg(F.collect_set("place").alias("places"), F.max("of").alias("of"), F.max("length").alias("length"))
             .filter(F.size("places") >= F.least(F.lit(LEAST_WINDOWS), "of"))
-            .select("doc", "item", "offset", F.size("places").alias("n_windows"), F.array_min("places").alias("first_word"),
-                    (F.array_max("places") - F.array_min("places") + WINDOW).alias("n_words")))
-    runs = materialize(runs, "template-matches")
+            .select("doc", "item", "exact", "offset", F.size("places").alias("n_windows"), F.array_min("places").alias("first_word"),
+                    (F.array_max("places") - F.array_min("places") + F.col("length")).alias("n_words")))
+    runs = materialize(runs, "matches")
 
     def slots(table: DataFrame, start: Column, prefix: str) -> DataFrame:
-        plain = plain_words(F.col("text"))
-        cut = [F.slice(F.split(c, " "), start + 1, F.col("n_words")).alias(prefix + n) for c, n in ((plain, "value"), (template(plain), "kind"))]
-        return table.select(*[c for c in table.columns if c != "text"], *cut)
+        whole = table.withColumn("values", values(F.col("text")))
+        cut = [F.slice(c, start + 1, F.col("n_words")).alias(prefix + n) for c, n in ((F.col("values"), "value"), (template(F.col("values")), "kind"))]
+        return whole.select(*[c for c in table.columns if c != "text"], *cut, F.slice("values", 1, start).alias(prefix + "before"))
 
-    aligned = slots(runs.join(texts, "doc").dropDuplicates(["doc", "item", "offset"]), F.col("first_word"), "doc_")
+    aligned = slots(runs.filter("not exact").join(texts, "doc").dropDuplicates(["doc", "item", "offset"]), F.col("first_word"), "doc_")
     aligned = slots(aligned.join(items, "item"), F.col("first_word") - F.col("offset"), "item_")
     both = F.filter(F.arrays_zip("doc_kind", "item_kind", "doc_value", "item_value"),
                     lambda w: w["item_kind"].startswith("#") & (w["doc_kind"] == w["item_kind"]))
-    pairs = F.transform(both, lambda w: F.struct(w["item_value"].alias("old"), w["doc_value"].alias("new")))
-    changed = F.size(F.filter(pairs, lambda p: F.lower(p["old"]) != F.lower(p["new"])))
-    consistent = F.size(F.array_distinct(pairs)) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["old"])))
-    kept = aligned.withColumn("pairs", pairs).filter(consistent)
-    best = F.max_by(F.struct("n_windows", "first_word", "n_words", F.size("pairs").alias("n_slots"), changed.alias("n_changed")),
-                    F.struct("n_windows", -F.col("first_word")))
-    return kept.groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col)).agg(best.alias("best")).select(id_col, item_col, "best.*")
+    pairs = F.transform(both, lambda w: F.struct(w["item_kind"].alias("kind"), w["item_value"].alias("old"), w["doc_value"].alias("new")))
+    changed = F.size(F.filter("pairs", lambda p: F.lower(p["old"]) != F.lower(p["new"])))
+
+    def count(words: str) -> Column:
+        return F.size(plain_words(F.array_join(words, " ")))
+
+    pairs_of = aligned.select("doc", "item", "exact", "n_windows", count("doc_before").alias("first_word"), count("doc_value").alias("n_words"), pairs.alias("pairs"))
+    pairs_of = materialize(pairs_of.withColumn("named", names(F.col("pairs"))), "slots")  # written, or the filter would cut the texts again for each slot
+    by_template = pairs_of.filter(consistent("named")).select(
+        "doc", "item", "exact", "n_windows", "first_word", "n_words", F.size("pairs").alias("n_slots"), changed.alias("n_changed"))
+    by_words = runs.filter("exact").select("doc", "item", "exact", "n_windows", "first_word", "n_words", F.lit(0), F.lit(0))
+    best = F.max_by(F.struct("n_windows", "first_word", "n_words", "n_slots", "n_changed"), F.struct(~F.col("exact"), "n_windows", -F.col("first_word")))
+    return (by_template.union(by_words).filter("doc is not null").groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col))
+            .agg(best.alias("best")).select(id_col, item_col, "best.*"))
 
 
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,19 @@ def test_changed_questions_are_caught(spark):
     assert [(r["doc_id"], r["item_id"]) for r in found] == [(0, 1)] and found[0]["n_changed"] > 3
 
 
+QUESTION = "The red kettle on the stove holds enough water for twelve small cups of tea when it is full"
+
+
+def found_pairs(spark, texts: list[str], items: list[str]) -> set[tuple[int, int]]:
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(documents(spark, texts), table).collect()}
+
+
+def test_copies_in_other_letter_case_are_caught(spark):
+    item = "Then the old Clerk of Works said that Every Second stone from Dover was cut by The Same mason in spring"
+    assert found_pairs(spark, [f"so {item.upper()} ok", f"so {item.lower()} ok", prose(1, 200)], [item]) == {(0, 0), (1, 0)}
+
+
 def test_model_scores(spark):
     texts = [prose(i, 60, "de" if i % 3 else "en") + f" rare{i}" for i in range(400)]
     found = recurrent_lm.score_texts(documents(spark, texts), F.col("doc_id") % 10 != 0).collect()
