@@ -7,8 +7,8 @@ name depends on what stands before it.  Windows of eight words are hashed and jo
 benchmark.  Windows that match at one offset between document and item form a match.
 
 Matches by exact words always stand.  For matches by template the values are compared:
-a real copy with other names replaces each name by one and the same new name.  Others
-are dropped.  Numbers may
+a real copy with other names replaces each name by one and the same new name, or keeps
+it.  Matches in which most slots of repeated names do neither are dropped.  Numbers may
 change freely, since equal numbers in a question can stand for unrelated quantities.
 
 Items shorter than a window are never reported.  Null and empty texts match nothing, nor do rows with a null id.
@@ -97,8 +97,10 @@ def names(pairs: Column) -> Column:
 
 
 def consistent(named: str) -> Column:
-    """Whether each name has one and the same new name throughout."""
-    return F.size(F.array_distinct(named)) == F.size(F.array_distinct(F.transform(named, lambda p: p["old"])))
+    """Whether at least half of the slots of repeated names keep the name or share their new one with another slot."""
+    repeated = F.filter(named, lambda p: F.size(F.filter(named, lambda q: q["old"] == p["old"])) > 1)
+    agreeing = F.filter(repeated, lambda p: (p["old"] == p["new"]) | (F.size(F.filter(named, lambda q: q == p)) > 1))
+    return 2 * F.size(agreeing) >= F.size(repeated)
 
 
 def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",

@@ -103,6 +103,13 @@ def test_copies_in_other_letter_case_are_caught(spark):
     assert found_pairs(spark, [f"so {item.upper()} ok", f"so {item.lower()} ok", prose(1, 200)], [item]) == {(0, 0), (1, 0)}
 
 
+def test_copies_with_an_inconsistent_slot_are_caught(spark):
+    near = f"{QUESTION}. The lid is blue and made of thin steel. The handle is black."
+    apples = "If Alice buys 2 apples for each of her 2 friends and then eats some pears, how many fruits are left over for Alice?"
+    texts = [near.replace("The handle", "This handle"), apples.replace("2 apples", "3 apples").replace("2 friends", "5 friends").replace("Alice", "Carol")]
+    assert found_pairs(spark, texts, [near, apples]) == {(0, 0), (1, 1)}
+
+
 def test_model_scores(spark):
     texts = [prose(i, 60, "de" if i % 3 else "en") + f" rare{i}" for i in range(400)]
     found = recurrent_lm.score_texts(documents(spark, texts), F.col("doc_id") % 10 != 0).collect()
