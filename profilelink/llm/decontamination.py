@@ -11,7 +11,8 @@ a real copy with other names replaces each name by one and the same new name, or
 it.  Matches in which most slots of repeated names do neither are dropped.  Numbers may
 change freely, since equal numbers in a question can stand for unrelated quantities.
 
-Items shorter than a window are never reported.  Null and empty texts match nothing, nor do rows with a null id.
+Items shorter than a window are matched as a whole, by exact words.  Single words are
+never reported.  Null and empty texts match nothing, nor do rows with a null id.
 Repeated rows count once.  Columns other than id and text are not looked at.
 """
 
@@ -80,7 +81,7 @@ def item_windows(items: DataFrame, exact: bool) -> DataFrame:
     words = plain if exact else template(values(F.col("text")))
     cut = items.select("item", F.xxhash64("text").alias("of_text"), F.size(plain).alias("n_plain"), words.alias("words")).withColumn("length", F.least(F.lit(WINDOW), F.size("words")))
     if exact:
-        cut = cut.filter(F.col("length") == WINDOW)
+        cut = cut.filter("length > 1")
     else:
         cut = cut.filter((F.col("n_plain") >= WINDOW) & ((F.col("length") == WINDOW) | (F.size(F.filter("words", not_placeholder)) >= LEAST_PLAIN)))
     parts = F.transform(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1), lambda i: F.slice("words", i, F.col("length")))

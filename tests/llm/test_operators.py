@@ -110,6 +110,12 @@ def test_copies_with_an_inconsistent_slot_are_caught(spark):
     assert found_pairs(spark, texts, [near, apples]) == {(0, 0), (1, 1)}
 
 
+def test_short_items_are_caught(spark):
+    items = ["What is the longest river that flows through the town?", "Who built the first lighthouse?", "Why"]
+    texts = [f"they asked {items[0]} and left", f"they asked {items[1]} and left", "Why they asked who built the lighthouse"]
+    assert found_pairs(spark, texts, items) == {(0, 0), (1, 1)}
+
+
 def test_model_scores(spark):
     texts = [prose(i, 60, "de" if i % 3 else "en") + f" rare{i}" for i in range(400)]
     found = recurrent_lm.score_texts(documents(spark, texts), F.col("doc_id") % 10 != 0).collect()
