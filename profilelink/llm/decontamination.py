@@ -2,8 +2,9 @@
 
 Texts are compared in two forms.  One is their lower-case words, which finds copies
 in any letter case.  The other is a template: numbers, names and units become typed
-placeholders, everything else lower-case words.  No placeholder for a
-name depends on what stands before it.  Windows of eight words are hashed and joined between documents and
+placeholders, everything else lower-case words.  A number counts as one word with its
+separators, and so does a run of capitalised words; neither depends on what stands
+before it.  Windows of eight words are hashed and joined between documents and
 benchmark.  Windows that match at one offset between document and item form a match.
 
 Matches by exact words always stand.  For matches by template the values are compared:
@@ -32,9 +33,10 @@ BROADCAST_WINDOWS = 1_000_000
 
 UNITS = ("mm|cm|m|km|in|ft|yd|mi|g|kg|mg|lb|oz|t|ml|l|s|ms|min|h|hr|hrs|hours?|minutes?|seconds?|days?|weeks?|months?|years?|"
          "meters?|metres?|miles?|feet|inches|liters?|litres?|grams?|pounds?|dollars?|cents?|euros?|usd|eur|percent|mph|kmh")
-NUMBER = r"\p{L}*+\p{N}[\p{L}\p{N}]*+"
+NUMBER = r"\p{L}*+\p{N}[\p{L}\p{N}]*+(?:[.,:/'’]\p{N}[\p{L}\p{N}]*+)*+"
 CAPITALISED = r"\p{Lu}\p{L}*+(?!\p{N})"
-NAME = CAPITALISED
+#: Possessive throughout, so that long runs of capitals need no stack.
+NAME = rf"{CAPITALISED}(?:(?:[\s ]++|[-'’]|(?<=(?<![\p{{L}}\p{{N}}])\p{{Lu}})\.\s*+){CAPITALISED})*+"
 
 
 def plain_words(text: Column) -> Column:

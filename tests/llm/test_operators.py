@@ -116,6 +116,12 @@ def test_short_items_are_caught(spark):
     assert found_pairs(spark, texts, items) == {(0, 0), (1, 1)}
 
 
+def test_numbers_and_names_of_other_lengths_are_caught(spark):
+    item = "A farm near Bath sells 900 eggs and 4 geese to a shop that pays Tom in full"
+    text = "A farm near New York City sells 1,200 eggs and 3.5 geese to a shop that pays J. K. Miller in full"
+    assert found_pairs(spark, [text], [item]) == {(0, 0)}
+
+
 def test_model_scores(spark):
     texts = [prose(i, 60, "de" if i % 3 else "en") + f" rare{i}" for i in range(400)]
     found = recurrent_lm.score_texts(documents(spark, texts), F.col("doc_id") % 10 != 0).collect()
