@@ -20,6 +20,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 KINDS = ("email", "ip", "card", "phone")
 #: Texts that the weights are learned from, at most, and characters of each around its candidates.
 SAMPLE_TEXTS = 300
-#: Longest span in tokens; a stretch of candidates is decoded in pieces of at most this many tokens.
+#: Longest span in tokens; a stretch of candidates is decoded in overlapping pieces of at most this many tokens.
 LONGEST_SPAN, STRETCH_TOKENS = 14, 400
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -119,12 +120,16 @@ def features(text: str, start: int, end: int) -> list[int]:
 class Stretch:
     """Tokens of a part of a text and all candidate spans of bounded length over them."""
 
-    def __init__(self, text: str, start: int, end: int):
-        while start > 0 and not text[start - 1].isspace() and end - start < 200:
+    def __init__(self, text: str, start: int, end: int, goes_on: bool = False):
+        """``goes_on``: the part starts where an earlier piece left off, and not before."""
+        while not goes_on and start > 0 and not text[start - 1].isspace() and end - start < 200:
             start -= 1
         while end < len(text) and not text[end].isspace() and end - start < 300:
             end += 1
-        self.cuts = [m.start() for m in _TOKEN.finditer(text, start, end)][:STRETCH_TOKENS] + [end]
+        self.cuts = [m.start() for m in islice(_TOKEN.finditer(text, start, end), STRETCH_TOKENS + 1)]
+        self.more = len(self.cuts) > STRETCH_TOKENS
+        if not self.more:
+            self.cuts.append(end)
         self.spans = [(i, j) for j in range(1, len(self.cuts)) for i in range(max(0, j - LONGEST_SPAN), j)
                       if not text[self.cuts[i]].isspace() and not text[self.cuts[j] - 1].isspace()
                       and (self.cuts[j] - self.cuts[i] >= 7)]
@@ -220,6 +225,20 @@ def learn(texts: list[str], epochs: int = 12, rate: float = 0.3, decay: float =
     return weights
 
 
+def decoded(text: str, start: int, end: int, weights: np.ndarray) -> Iterator[Span]:
+    """Spans that the model finds in a stretch.  Those near the end of a piece are left to the next one, which starts before them."""
+    stretch = Stretch(text, start, end)
+    while stretch.more:
+        overlap = start = stretch.cuts[-1 - LONGEST_SPAN]
+        for span in stretch.best(weights):
+            if span[1] <= overlap:
+                yield span
+            else:
+                start = min(start, span[0])
+        stretch = Stretch(text, start, end, goes_on=True)
+    yield from stretch.best(weights)
+
+
 def all_spans(text: str | None, weights: np.ndarray) -> list[tuple[int, int, str, bool]]:
     """(start, end, kind, found by a pattern) of a whole text, by start, then kind."""
     if not text:
@@ -230,10 +249,7 @@ def all_spans(text: str | None, weights: np.ndarray) -> list[tuple[int, int, str
         reach.append(max(reach[-1], s[1]))
     found = [(*s, True) for s in base]
     for a, b in stretches(text):
-        while a < b:
-            stretch = Stretch(text, a, b)
-            found += [(*s, False) for s in stretch.best(weights) if reach[bisect_left(taken, s[1])] <= s[0]]
-            a = max(stretch.cuts[-2] + 1, a + 1) if len(stretch.cuts) > STRETCH_TOKENS else b
+        found += [(*s, False) for s in decoded(text, a, b, weights) if reach[bisect_left(taken, s[1])] <= s[0]]
     return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
 
 

@@ -221,6 +221,8 @@ def test_model_adds_and_masks_personal_data():
     weights = personal_data.learn(texts)
     assert personal_data.masked("call (301) 555-0147 now, 12 of 300", weights) == "call <phone> now, 12 of 300"
     assert personal_data.masked("write to x.y@example.org", weights) == "write to <email>"
+    numbers = [f"{201 + i} 555-{1000 + 37 * i}" for i in range(200)]
+    assert personal_data.masked("; ".join(numbers), weights) == "; ".join(["<phone>"] * 200)
 
 
 def plain_fingerprint(text: str, size: int) -> int:
