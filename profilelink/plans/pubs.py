@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelink.operators import clusters, evaluate, features, simjoin
+from profilelink.operators.consolidate import merged_records, single_records
 from profilelink.operators.graph import connected_components
+from profilelink.operators.matching import one_to_one
 from profilelink.operators.profiles import row_profiles, union_profiles as _union_profiles
 from profilelink.plans.common import materialize, table
 from profilelink.plans import restaurants
@@ -75,6 +77,18 @@ def exact_two_table_join(spark: SparkSession, data_dir: str, threshold: float =
     return simjoin.exact_cross_join(left, right, threshold)
 
 
+def pub_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(left_id, right_id, distance, title, authors, venue, year): every paper of both sources once.
+
+    A paper is matched to at most one of the other source, the nearest pairs first.  The
+    run's folder keeps the ``matches`` and this ``catalogue``.
+    """
+    run = RunFolder(spark, "paper-catalogue", out_dir)
+    matches = run.step("matches", lambda: one_to_one(exact_two_table_join(spark, data_dir)))
+    sides = [single_records(table(spark, data_dir, name)) for name in (LEFT, RIGHT)]
+    return run.step("catalogue", lambda: merged_records(*sides, matches))
+
+
 def minhash_two_table_join(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     left, right = _sets(spark, data_dir, capped=False)
     return simjoin.minhash_cross_join(left, right, threshold, num_tables=3, seed=1)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from profilelink.functions.ranking import global_row_number
 from profilelink.functions.text import tokenize
 from profilelink.operators import clusters, evaluate, features, simjoin
+from profilelink.operators.consolidate import voted_records
 from profilelink.operators.graph import graph_index as _graph_index
 from profilelink.operators.profiles import row_profiles
 from profilelink.plans.common import Linked, link_entities, materialize, table
@@ -117,6 +118,16 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return linked(spark, data_dir).assignment()
 
 
+def restaurant_clean_list(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(id, ids, n_records, name, addr, city, phone, type): one record per place, voted for by its entries.
+
+    The run's folder keeps this table as ``records``.
+    """
+    run = RunFolder(spark, "restaurant-clean-list", out_dir)
+    groups = connected_components(spark, data_dir).withColumnRenamed("entity", "id")
+    return run.step("records", lambda: voted_records(table(spark, data_dir, SOURCE), groups))
+
+
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return clusters.cluster_members(connected_components(spark, data_dir))
 
