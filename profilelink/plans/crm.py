@@ -16,6 +16,7 @@ from profilelink.operators import clusters, features, simjoin, triples
 from profilelink.operators.profiles import row_profiles, row_scrub_text
 from profilelink.plans.common import link_entities, materialize, table
 from profilelink.plans.runs import RunFolder
+from profilelink.sources.csv_records import parse_records
 from profilelink.sources.tables import read_table
 
 # Positional column names of the header-less CRM exports.
@@ -97,6 +98,35 @@ def crm_schema_clustering(spark: SparkSession, csv_dir: str, out_dir: str | None
     return schema_clustering_run(spark, _exports(spark, csv_dir).items(), out_dir).read("assignment")
 
 
+def parsed_csv_lines(lines: DataFrame) -> DataFrame:
+    """Lines of the CRM exports as records, see ``parse_records``; ``file`` names a line's table with '.csv' after it."""
+    name = F.when(F.col("file").endswith(".csv"), F.col("file").substr(F.lit(1), F.length("file") - 4))
+    return parse_records(lines, CRM_COLUMNS, name)
+
+
+def line_clustering_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> RunFolder:
+    """Clusters the records of ``crm_csv_lines`` by the column names of their tables.
+
+    The run's folder keeps the ``entities``, the malformed lines in ``quarantine``, the
+    ``assignment`` and a ``report`` with the numbers of entities and clusters.
+    """
+    run = RunFolder(spark, "csv-schema-clustering", out_dir)
+    parsed = parsed_csv_lines(table(spark, data_dir, "crm_csv_lines"))
+    run.step("quarantine", lambda: parsed.filter("status = 'malformed'").select("line_id", "file", "line", "reason"))
+    signatures = F.create_map(*[F.lit(x) for name, names in CRM_COLUMNS.items() for x in (name, " ".join(names[1:]))])
+    entity = F.concat("source_table", F.lit("_"), F.col("fields")[0])
+    ents = run.step("entities", lambda: parsed.filter("status = 'valid'").select(
+        entity.alias("entity"), "source_table", signatures[F.col("source_table")].alias("attributes")).distinct())
+    assigned = run.step("assignment", lambda: cluster_signature_entities(ents))
+    run.step("report", lambda: clusters.cluster_counts(assigned))
+    return run
+
+
+def crm_schema_clustering_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(entity, source_table, cluster_id): the CRM records that arrive as CSV lines, clustered by column names."""
+    return line_clustering_run(spark, data_dir, out_dir).read("assignment")
+
+
 def _table_signatures(spark: SparkSession, data_dir: str):
     ents = materialize(schema_signature(spark, data_dir))
     sizes = ents.groupBy("source_table").agg(F.count(F.lit(1)).cast("bigint").alias("n"))

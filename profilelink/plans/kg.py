@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelink.functions.text import local_name
-from profilelink.operators import evaluate, features, simjoin, triples
+from profilelink.operators import clusters, evaluate, features, identities, schema, simjoin, triples
+from profilelink.operators.centers import center_clusters
 from profilelink.operators.graph import connected_components
 from profilelink.operators.profiles import fact_values, profiles_from_facts
 from profilelink.plans.common import Linked, link_entities, materialize, table
 from profilelink.plans.runs import RunFolder
+from profilelink.sinks import writers
 from profilelink.sources import ntriples
 
 KB_NAMESPACE = "http://kb.example.org/resource/"
@@ -104,14 +106,47 @@ def triples_of_type(spark: SparkSession, data_dir: str, types: tuple[str, ...] =
     return triples.facts_of_type(facts(spark, data_dir), types).select("s", "p", "o")
 
 
+def distinct_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All distinct valid triples, written once for the steps of a job."""
+    return materialize(triples.distinct_triples(valid(spark, data_dir)))
+
+
+def _identity_groups(facts: DataFrame) -> DataFrame:
+    """(iri, group_id) of the IRIs that sameAs facts connect."""
+    return materialize(connected_components(triples.same_as_edges(facts), None, "iri", "group_id"))
+
+
 def sameas_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected identity groups of sameAs IRIs: (iri, group_id, size)."""
-    edges = triples.same_as_edges(valid(spark, data_dir))
-    comp = connected_components(edges, None, "iri", "group_id")
+    comp = _identity_groups(valid(spark, data_dir))
     sizes = comp.groupBy("group_id").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return comp.join(sizes, "group_id").select("iri", "group_id", "size")
 
 
+def kg_identity_fusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with the IRIs of each identity group merged into the least one, and how many subjects stated them."""
+    facts = distinct_facts(spark, data_dir)
+    return identities.merged_facts(facts.filter(~F.col("predicate").endswith("#sameAs")), _identity_groups(facts))
+
+
+def kg_fact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """(group_id, predicate, object, subjects): different values that IRIs declared the same state where only one can hold."""
+    facts = distinct_facts(spark, data_dir)
+    stated = facts.filter(~F.col("predicate").endswith("#sameAs") & ~F.col("subject").startswith("_:"))
+    return identities.conflicting_facts(stated, _identity_groups(facts))
+
+
+def kg_facts_by_predicate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the distinct facts so that those of one predicate can be read alone: (predicate, n_facts, n_subjects, n_objects)."""
+    path = writers.write_by_predicate(triples.distinct_triples(valid(spark, data_dir)), out_dir)
+    return schema.predicate_counts(writers.read_by_predicate(spark, path))
+
+
+def kg_type_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicates that the subjects of each type use, how many do, and what they point to."""
+    return schema.type_schema(distinct_facts(spark, data_dir))
+
+
 # ----------------------------------------------------------- profiles -----
 
 def _profile(mode: str):
@@ -220,6 +255,22 @@ def rdf_entity_clustering(spark: SparkSession, data_dir: str, out_dir: str | Non
     return entity_clustering_run(spark, data_dir, out_dir).read("assignment")
 
 
+def kg_type_discovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """(entity, center, distance, n_members): kinds of subjects by the predicates they use, each around a typical one.
+
+    The run's folder keeps this ``assignment`` and a ``report`` with the numbers of entities and clusters.
+    """
+    run = RunFolder(spark, "type-discovery", out_dir)
+
+    def assignment() -> DataFrame:
+        linked = predicate_links(facts(spark, data_dir), share=None)
+        return center_clusters(linked.rep_links, linked.reps, linked.members)
+
+    assigned = run.step("assignment", assignment)
+    run.step("report", lambda: clusters.cluster_counts(assigned, "center"))
+    return assigned
+
+
 def rdf_similar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """(entity1, entity2, distance): similar subjects by predicate profile, full vocabulary, distance < 0.45."""
     return predicate_links(facts(spark, data_dir), share=1.00, threshold=0.45).entity_pairs()
@@ -252,7 +303,7 @@ def preset_mode_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def kb_mirror_linkage(spark: SparkSession, data_dir: str, threshold: float = 0.447) -> DataFrame:
+def kb_mirror_linkage(spark: SparkSession, data_dir: str, threshold: float = PRESET_THRESHOLDS["objects"]) -> DataFrame:
     """Knowledge-base subjects linked to mirror-namespace subjects by similar object profiles."""
     f = facts(spark, data_dir)
     vals = fact_values(f.withColumn("s", F.col("subject")), "objects")
@@ -332,15 +383,11 @@ def late_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the distinct valid triples as N-Triples text files and read the lines back."""
-    from profilelink.sinks import writers
-
     path = writers.write_ntriples(valid(spark, data_dir), out_dir)
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
 def write_raw_triples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write one tab-separated line per valid input line and read the lines back."""
-    from profilelink.sinks import writers
-
     path = writers.write_raw_triples(valid(spark, data_dir), out_dir)
     return spark.read.text(path).withColumnRenamed("value", "line")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from profilelink.operators import clusters, evaluate, features, simjoin
+from profilelink.operators.cosine import cosine_join
 from profilelink.operators.consolidate import merged_records, single_records
 from profilelink.operators.graph import connected_components
 from profilelink.operators.matching import one_to_one
@@ -89,6 +90,31 @@ def pub_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return run.step("catalogue", lambda: merged_records(*sides, matches))
 
 
+def weighted_linkage_run(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, out_dir: str | None = None) -> RunFolder:
+    """Links papers by the cosine of their TF-IDF weights, so that rare words count more.
+
+    The run's folder keeps the ``pairs`` and their ``report`` of precision, recall and F1.
+    """
+    run = RunFolder(spark, "weighted-paper-linkage", out_dir)
+
+    def pairs() -> DataFrame:
+        sides = [_counts(prof).select(F.struct(F.lit(n).alias("side"), "entity").alias("entity"), "token", "tf")
+                 for n, prof in enumerate((left_profiles(spark, data_dir), right_profiles(spark, data_dir)))]
+        n_papers = sum(table(spark, data_dir, name).select("id").distinct().count() for name in (LEFT, RIGHT))
+        weights = materialize(features.tfidf(materialize(union_all(sides)), n_papers))
+        left, right = (weights.filter(F.col("entity.side") == n).select("entity.entity", "token", "weight") for n in (0, 1))
+        return cosine_join(left, right, 1 - threshold)
+
+    found = run.step("pairs", pairs)
+    run.step("report", lambda: evaluate.pair_scores(found, truth(spark, data_dir)))
+    return run
+
+
+def pub_weighted_linkage(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD, out_dir: str | None = None) -> DataFrame:
+    """(left_id, right_id, similarity): the written pairs of a weighted linkage run."""
+    return weighted_linkage_run(spark, data_dir, threshold, out_dir).read("pairs")
+
+
 def minhash_two_table_join(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     left, right = _sets(spark, data_dir, capped=False)
     return simjoin.minhash_cross_join(left, right, threshold, num_tables=3, seed=1)

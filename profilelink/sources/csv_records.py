@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Marks the commas between fields while a record is taken apart; records that hold it are malformed.
-_MARK = "\x00"
+_MARK = "\x01"
 
 
 def csv_fields(line: Column) -> Column:
@@ -44,7 +44,7 @@ def parse_records(lines: DataFrame, columns: Mapping[str, Sequence[str]], source
     reason = (
         F.when(blank, None)
         .when(wanted.isNull(), "unknown table")
-        .when(F.contains(F.col(line_col), F.lit(_MARK)), "null character")
+        .when(F.contains(F.col(line_col), F.lit(_MARK)), "control character")
         .when(n_quotes % 2 == 1, "quote not closed")
         .when(F.size("fields") != wanted, F.concat(F.size("fields").cast("string"), F.lit(" fields instead of "), wanted.cast("string")))
         .when(F.coalesce(F.col("fields")[0], F.lit("")) == "", "empty key")
