@@ -212,11 +212,14 @@ _DECIMAL = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)$"
 
 
 def _trimmed(df: DataFrame) -> DataFrame:
-    return df.select(*[F.trim(F.col(c)).alias(c) for c in df.columns])
+    return df.select(*[F.trim(F.col(c), F.lit(" \t\r\n\f\v")).alias(c) for c in df.columns])
 
 
 def validation_violations(tables: dict[str, DataFrame]) -> DataFrame:
-    """(table_name, check_name, key, row as JSON): one row per check and violating input row (repeats kept)."""
+    """(table_name, check_name, key, row as JSON): one row per check and violating input row (repeats kept).
+
+    Values are compared after trimming.  A null violates nothing.
+    """
     t = {n: _trimmed(df) for n, df in tables.items()}
     keys = {
         "crm_employees": F.col("employeeNumber"),
@@ -235,7 +238,7 @@ def validation_violations(tables: dict[str, DataFrame]) -> DataFrame:
         dup = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
         # Every copy of a repeated row counts; grouping keeps null cells comparable.
         add(name, "repeated_row", dup.select(*cols, F.explode(F.array_repeat(F.lit(1), F.col("_n").cast("int"))).alias("_x")))
-    key_cols = {"crm_employees": ["employeeNumber"], "crm_customers": ["customerNumber"],
+    key_cols = {"crm_employees": ["employeeNumber"], "crm_customers": ["customerNumber"], "crm_offices": ["officeCode"],
                 "crm_order_lines": ["orderNumber", "orderLineNumber"]}
     for name, kc in key_cols.items():
         df = t[name]
@@ -250,10 +253,10 @@ def validation_violations(tables: dict[str, DataFrame]) -> DataFrame:
         emp.filter(F.col("reportsTo").isNotNull()).join(emp_ids, F.col("reportsTo") == F.col("_ref"), "left_anti"))
     add("crm_customers", "unknown_sales_rep",
         cus.filter(F.col("salesRepEmployeeNumber").isNotNull()).join(emp_ids, F.col("salesRepEmployeeNumber") == F.col("_ref"), "left_anti"))
-    add("crm_customers", "bad_credit_limit", cus.filter(F.col("creditLimit").isNotNull() & ~F.col("creditLimit").rlike(_DECIMAL)))
-    add("crm_order_lines", "bad_price", ol.filter(~F.coalesce(F.col("priceEach").rlike(_DECIMAL), F.lit(False))))
+    add("crm_customers", "bad_credit_limit", cus.filter(~F.col("creditLimit").rlike(_DECIMAL)))
+    add("crm_order_lines", "bad_price", ol.filter(~F.col("priceEach").rlike(_DECIMAL)))
     qty_ok = F.col("quantityOrdered").rlike(_DECIMAL) & (F.expr("try_cast(quantityOrdered as double)") >= 1)
-    add("crm_order_lines", "bad_quantity", ol.filter(~F.coalesce(qty_ok, F.lit(False))))
+    add("crm_order_lines", "bad_quantity", ol.filter(F.col("quantityOrdered").isNotNull() & ~F.coalesce(qty_ok, F.lit(False))))
     res = out[0]
     for o in out[1:]:
         res = res.unionByName(o)

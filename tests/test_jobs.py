@@ -166,6 +166,21 @@ def test_load_validation_names_each_fault(spark):
     assert '"creditLimit":"much"' in run.read("quarantine").filter("check_name = 'bad_credit_limit'").first().row
 
 
+def test_office_codes_are_keys_and_nulls_violate_nothing(spark):
+    def table_of(name, *data):
+        return spark.createDataFrame(data, ", ".join(f"{c} string" for c in crm.CRM_COLUMNS[name]))
+
+    tables = {
+        "crm_offices": table_of("crm_offices", (" 1", "Rome", *[None] * 7), ("1", "Oslo", *[None] * 7), (None, "Bern", *[None] * 7), (None, "Kyiv", *[None] * 7)),
+        "crm_employees": table_of("crm_employees", ("7", *[None] * 7)),
+        "crm_customers": table_of("crm_customers", ("5", *[None] * 12)),
+        "crm_order_lines": table_of("crm_order_lines", ("1", "p", None, None, "1"), ("1", "p", "0.5", "\t2.\t", "2"), ("1", "p", "x", "1,5", "3")),
+    }
+    found = crm.validation_violations(tables).select("table_name", "check_name", "key")
+    assert rows(found) == [("crm_offices", "key_not_unique", "1")] * 2 + [
+        ("crm_order_lines", "bad_price", "1/3"), ("crm_order_lines", "bad_quantity", "1/2"), ("crm_order_lines", "bad_quantity", "1/3")]
+
+
 def test_rows_of_one_export_share_a_cluster(spark):
     folder = crm_exports(
         spark,
@@ -178,6 +193,16 @@ def test_rows_of_one_export_share_a_cluster(spark):
     ]
 
 
+def test_mirrors_are_linked_below_the_preset_distance(spark, tmp_path):
+    kb, mirror = "http://kb.example.org/resource/A", "http://data.example.net/entity/A"
+    words = {kb: "one two three four", mirror: "one five six"}  # 1 of 6 words in common: 0.83
+    lines = [f'<{s}> <http://x.org/p> "{w}" .' for s, w in words.items()]
+    for extra, want in (([], []), ([f'<{mirror}> <http://x.org/q> "TWO" .'], [("A", "A", 1 - 2 / 6)])):
+        folder = f"{tmp_path}/{len(extra)}"
+        spark.createDataFrame([(i, "f", line) for i, line in enumerate(lines + extra)], "line_id long, source string, line string").write.parquet(f"{folder}/kg_lines.parquet")
+        assert rows(kg.kb_mirror_linkage(spark, folder)) == want
+
+
 def test_customers_entered_twice_share_a_cluster(spark):
     schema = ", ".join(f"{c} string" for c in crm.CRM_COLUMNS["crm_customers"])
     data = [(n, name, "Lee", "Ann", *[None] * 9) for n, name in (("1", "Nord Toys"), ("2", "NORD toys"), ("3", "Other Very Long Shop Name"))]
