@@ -15,8 +15,8 @@ Scale design
   the first ``n - ceil(t * n) + 1`` tokens of each (prefix filter), so only
   those rare tokens are joined.  A length filter and a positional overlap
   bound prune candidates further; survivors are verified on the full arrays.
-* MinHash: a fixed-seed family of xxhash64 functions; one minimum per table,
-  a candidate shares any table's minimum.  Candidates are verified exactly, so
+* MinHash: a fixed-seed family of xxhash64 functions; the least value (or
+  values) per table, of which a candidate shares any.  Candidates are verified exactly, so
   MinHash output is always a subset of the exact answer.
 * Hot join keys are left to adaptive execution's skew-join splitting; nothing
   is capped or sampled.
@@ -24,11 +24,11 @@ Scale design
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from profilelink.session import materialize, spread
+
 EPS = 1e-9
 
 
@@ -67,7 +67,7 @@ def _prefix_rows(reps: DataFrame, freq: DataFrame, t: float) -> DataFrame:
 def _candidates(left: DataFrame, right: DataFrame, t: float, self_join: bool) -> DataFrame:
     a = left.select(*[F.col(c).alias(f"a_{c}") for c in left.columns])
     b = right.select(*[F.col(c).alias(f"b_{c}") for c in right.columns])
-    j = a.join(b, F.col("a_token") == F.col("b_token"))
+    j = spread(a, "a_token").join(b, F.col("a_token") == F.col("b_token"))
     cond = (F.col("b_n") >= F.col("a_n") * F.lit(t) - F.lit(EPS)) & (F.col("a_n") >= F.col("b_n") * F.lit(t) - F.lit(EPS))
     if self_join:
         cond = cond & (F.col("a_rep") < F.col("b_rep"))
@@ -121,7 +121,7 @@ def _exploded(reps: DataFrame, rep_name: str, n_name: str) -> DataFrame:
 def _shared_token_links(a: DataFrame, b: DataFrame, threshold: float, self_join: bool) -> DataFrame:
     """Links from the token join itself: sets hold distinct tokens, so the number of
     joined rows of a pair is the size of its intersection (no verify join needed)."""
-    j = a.join(b, "token")
+    j = spread(a, "token").join(b, "token")
     if self_join:
         j = j.filter(F.col("rep1") < F.col("rep2"))
     inter = j.groupBy("rep1", "n1", "rep2", "n2").agg(F.count(F.lit(1)).alias("inter"))
@@ -184,32 +184,29 @@ def exact_cross_join(left: DataFrame, right: DataFrame, threshold: float,
 
 # ---------------------------------------------------------------- MinHash --
 
-def minhash_signatures(reps: DataFrame, num_tables: int = 3, seed: int = 1) -> DataFrame:
-    """(rep, table, h): per hash table the minimum xxhash64 of the set's tokens."""
-    def table_hash(salt: int):
-        return lambda x: F.xxhash64(F.lit(salt), x)
+def minhash_signatures(reps: DataFrame, num_tables: int = 3, seed: int = 1, hashes: int = 1) -> DataFrame:
+    """(rep, table, h): per hash table the least xxhash64 values of the set's tokens, ``hashes`` of them."""
+    def least(table: int):
+        values = F.transform("tokens", lambda token: F.xxhash64(F.lit(seed * 1000003 + table), token))
+        kept = F.array(F.array_min(values)) if hashes == 1 else F.slice(F.array_sort(values), 1, hashes)
+        return F.transform(kept, lambda h: F.struct(F.lit(table).alias("table"), h.alias("h")))
 
-    hashes = [
-        F.array_min(F.transform("tokens", table_hash(seed * 1000003 + i))).alias(f"h{i}")
-        for i in range(num_tables)
-    ]
-    sig = reps.select("rep", *hashes)
-    stacked = F.explode(F.array(*[F.struct(F.lit(i).alias("table"), F.col(f"h{i}").alias("h")) for i in range(num_tables)]))
-    return sig.select("rep", stacked.alias("x")).select("rep", "x.table", "x.h")
+    return reps.select("rep", F.explode(F.concat(*[least(i) for i in range(num_tables)])).alias("x")).select("rep", "x.table", "x.h")
 
 
 def minhash_rep_self_links(reps: DataFrame, threshold: float, num_tables: int = 3, seed: int = 1) -> DataFrame:
     sig = minhash_signatures(reps, num_tables, seed)
     a = sig.select(F.col("rep").alias("rep1"), "table", "h")
     b = sig.select(F.col("rep").alias("rep2"), "table", "h")
-    c = a.join(b, ["table", "h"]).filter(F.col("rep1") < F.col("rep2")).select("rep1", "rep2").distinct()
+    c = spread(a, "table", "h").join(b, ["table", "h"]).filter(F.col("rep1") < F.col("rep2")).select("rep1", "rep2").distinct()
     return _verify(c, reps, reps, threshold)
 
 
-def minhash_rep_cross_links(left: DataFrame, right: DataFrame, threshold: float, num_tables: int = 3, seed: int = 1) -> DataFrame:
-    a = minhash_signatures(left, num_tables, seed).select(F.col("rep").alias("rep1"), "table", "h")
-    b = minhash_signatures(right, num_tables, seed).select(F.col("rep").alias("rep2"), "table", "h")
-    c = a.join(b, ["table", "h"]).select("rep1", "rep2").distinct()
+def minhash_rep_cross_links(left: DataFrame, right: DataFrame, threshold: float, num_tables: int = 3, seed: int = 1,
+                            hashes: int = 1) -> DataFrame:
+    a = minhash_signatures(left, num_tables, seed, hashes).select(F.col("rep").alias("rep1"), "table", "h")
+    b = minhash_signatures(right, num_tables, seed, hashes).select(F.col("rep").alias("rep2"), "table", "h")
+    c = spread(a, "table", "h").join(b, ["table", "h"]).select("rep1", "rep2").distinct()
     return _verify(c, left, right, threshold)
 
 
@@ -230,6 +227,10 @@ def minhash_cross_join(left: DataFrame, right: DataFrame, threshold: float, num_
 
 # --------------------------------------------------------------- nearest --
 
+#: Tokens in more than one in so many sets are not joined in a nearest search, unless they could decide it.
+FREQUENT_ONE_IN, MOST_FREQUENT = 5, 63
+
+
 def _top_k(pairs: DataFrame, k: int, key: str, other: str) -> DataFrame:
     w = Window.partitionBy(key).orderBy(F.col("distance").asc(), F.col(other).asc())
     return pairs.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).withColumn(
@@ -237,33 +238,76 @@ def _top_k(pairs: DataFrame, k: int, key: str, other: str) -> DataFrame:
     )
 
 
-def nearest_exact(left: DataFrame, right: DataFrame, k: int = 5, radii: tuple[float, ...] = (0.6, 1.0),
-                  left_name: str = "left_id", right_name: str = "right_id") -> DataFrame:
-    """For every right entity its k nearest left entities (distance < 1), ties by left id.
+def _top_k_entities(rep_links: DataFrame, left_members: DataFrame, k: int) -> DataFrame:
+    """(rep2, left, distance, rank): the k nearest left entities of each right set.
 
-    Exact by widening radii: a right entity with at least k partners within a
-    radius has its true top k among them; only the others go on to the next
-    radius, and the last radius (1.0) is the full shared-token join.  Of each
-    step at most k pairs per right entity are written to the checkpoint folder,
-    and those of the last step not at all.
+    They are among the k least copies of the k nearest left sets, since a set is named by its least copy.
     """
-    from profilelink.session import materialize
+    order = Window.partitionBy("rep").orderBy("entity")
+    copies = left_members.withColumn("_n", F.row_number().over(order)).filter(F.col("_n") <= k)
+    near = _top_k(rep_links, k, "rep2", "rep1").drop("rank")
+    named = near.join(copies.select(F.col("rep").alias("rep1"), F.col("entity").alias("left")), "rep1")
+    return _top_k(named.select("rep2", "left", "distance"), k, "rep2", "left")
+
+
+def _named(nearest: DataFrame, right_members: DataFrame, left_name: str, right_name: str) -> DataFrame:
+    copies = right_members.select(F.col("rep").alias("rep2"), F.col("entity").alias(right_name))
+    return nearest.join(copies, "rep2").select(right_name, F.col("left").alias(left_name), "distance", "rank")
 
-    pending, found = right, []
-    for r in radii[:-1]:
-        top = materialize(_top_k(exact_cross_join(left, pending, r, left_name, right_name), k, right_name, left_name), "knn-top")
-        done = top.filter(F.col("rank") == k).select(right_name)
-        found.append(top.join(done, right_name, "left_semi"))
-        pending = materialize(pending.join(done.withColumnRenamed(right_name, "entity"), "entity", "left_anti"), "knn-pending")
-    found.append(_top_k(exact_cross_join(left, pending, radii[-1], left_name, right_name), k, right_name, left_name))
-    return reduce(DataFrame.unionByName, found).select(right_name, left_name, "distance", "rank")
 
+def _frequent_tokens(reps: DataFrame) -> list[str]:
+    """The tokens in more than a fifth of the sets, 63 at most."""
+    n = reps.count()
+    often = _token_freq(reps).filter(F.col("df") * FREQUENT_ONE_IN > n)
+    return [r["token"] for r in often.orderBy(F.desc("df"), "token").limit(MOST_FREQUENT).collect()]
 
-def nearest_minhash(left: DataFrame, right: DataFrame, k: int = 5, num_tables: int = 3, seed: int = 1,
+
+def nearest_exact(left: DataFrame, right: DataFrame, k: int = 5, left_name: str = "left_id", right_name: str = "right_id") -> DataFrame:
+    """For every right entity its k nearest left entities (distance < 1), ties by left id.
+
+    A token that most sets hold would bring nearly all pairs together.  So the few most
+    frequent tokens are kept as bits and only the others are joined; the bits of a joined
+    pair complete its intersection.  What was not joined shares frequent tokens only, and
+    is thus no nearer than the number of these tokens in the right set allows.  Only right
+    sets whose k-th partner is not clearly nearer than that go through the full join.
+    """
+    (lr, lm), (rr, rm) = collapse_identical(left), collapse_identical(right)
+    lr, rr = materialize(lr, "left-sets"), materialize(rr, "right-sets")
+    frequent = _frequent_tokens(lr)
+    bits = sum((F.when(F.array_contains("tokens", t), F.lit(1 << i)).otherwise(F.lit(0)) for i, t in enumerate(frequent)), F.lit(0).cast("long"))
+
+    def rare(reps: DataFrame, side: str) -> DataFrame:
+        token = F.explode(F.filter("tokens", lambda t: ~t.isin(frequent)) if frequent else F.col("tokens")).alias("token")
+        return reps.select(F.col("rep").alias(f"rep{side}"), F.named_struct(F.lit("n"), F.col("n"), F.lit("bits"), bits).alias(f"s{side}"), token)
+
+    shared = spread(rare(lr, "1"), "token").join(rare(rr, "2"), "token").groupBy("rep1", "s1", "rep2", "s2").agg(F.count(F.lit(1)).alias("inter"))
+    inter = F.col("inter") + F.bit_count(F.col("s1.bits").bitwiseAND(F.col("s2.bits")))
+    links = shared.select("rep1", "rep2", (1.0 - inter / (F.col("s1.n") + F.col("s2.n") - inter)).alias("distance"))
+    top = materialize(_top_k_entities(links, lm, k), "nearest")
+    if not frequent:
+        return _named(top, rm, left_name, right_name)
+
+    smallest = lr.agg(F.min("n")).first()[0]
+    common = F.bit_count(bits)
+    limit = 1.0 - common / (F.col("n") + F.greatest(common, F.lit(smallest)) - common)  # no unjoined partner is nearer
+    last = top.filter(F.col("rank") == k).select(F.col("rep2").alias("rep"), F.col("distance").alias("last"))
+    unsure = (common > 0) & (F.coalesce("last", F.lit(1.0)) >= limit - EPS)
+    open_sets = materialize(rr.join(last, "rep", "left").filter(unsure).select(rr.columns), "unsure-sets")
+    rest = _top_k_entities(_all_sharing_cross(lr, open_sets, 1.0), lm, k)
+    sure = top.join(open_sets.select(F.col("rep").alias("rep2")), "rep2", "left_anti")
+    return _named(sure.unionByName(rest.select(sure.columns)), rm, left_name, right_name)
+
+
+def nearest_minhash(left: DataFrame, right: DataFrame, k: int = 5, num_tables: int = 3, seed: int = 1, hashes: int = 6,
                     left_name: str = "left_id", right_name: str = "right_id") -> DataFrame:
-    """Approximate k nearest left entities per right entity among MinHash candidates."""
-    pairs = minhash_cross_join(left, right, 1.0, num_tables, seed, left_name, right_name)
-    return _top_k(pairs, k, right_name, left_name).select(right_name, left_name, "distance", "rank")
+    """Approximate k nearest left entities per right entity among MinHash candidates.
+
+    Near neighbours may have few tokens in common, so each table keeps the least ``hashes``
+    values of a set instead of one, and sets that share any of them are compared.
+    """
+    (lr, lm), (rr, rm) = collapse_identical(left), collapse_identical(right)
+    links = minhash_rep_cross_links(lr, rr, 1.0, num_tables, seed, hashes)
+    return _named(_top_k_entities(links, lm, k), rm, left_name, right_name)
 
 
 # ---------------------------------------------------------------- pairs ---

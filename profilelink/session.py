@@ -68,6 +68,15 @@ def materialize(df, name: str = "stage"):
     return spark.read.parquet(path)
 
 
+def spread(df, *keys: str):
+    """``df`` dealt by ``keys`` to as many partitions as the session's shuffles have.
+
+    For the input of a step whose output is far larger: by the input's size alone, adaptive
+    execution would leave all the work to a few tasks.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme for Python-side file access in local mode."""
     return path[5:] if path.startswith("file:") else path
