@@ -59,12 +59,3 @@ def link_entities(counts: DataFrame, threshold: float, share: float | None = Non
     else:
         raise ValueError("method must be 'exact' or 'minhash'")
     return Linked(counts, vocab, reps, members, materialize(links))
-
-
-def token_set_table(counts: DataFrame) -> DataFrame:
-    """(entity, tokens) sorted distinct token arrays of entities with tokens."""
-    return features.token_sets(counts)
-
-
-def with_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    return df.withColumn(col, F.concat(F.lit(prefix), F.col(col)))

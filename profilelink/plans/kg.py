@@ -39,19 +39,14 @@ def facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ reading -----
 
-def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Malformed lines with line_id, source and reason."""
-    return ntriples.quarantine(parsed_lines(spark, data_dir))
-
-
 def read_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Valid lines as typed triples (repeats kept).
 
-    The run's folder gets ``set_aside``, every other line with its status and reason, and
+    The run's folder gets all lines as ``parsed``, ``set_aside``, every other line with its status and reason, and
     ``report``, the numbers of malformed and skipped (blank or comment) lines per source.
     """
     run = RunFolder(spark, "read-ntriples", out_dir)
-    parsed = parsed_lines(spark, data_dir)
+    parsed = run.step("parsed", lambda: _parsed_once(spark, data_dir))
     rest = run.step("set_aside", lambda: parsed.filter("status != 'valid'").select("line_id", "source", "status", "reason", "line"))
     run.step("report", lambda: rest.groupBy("source").agg(
         F.count_if(F.col("status") == "malformed").alias("n_malformed"), F.count_if(F.col("status") == "skipped").alias("n_skipped")
@@ -59,6 +54,12 @@ def read_ntriples(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return ntriples.valid_triples(parsed)
 
 
+def _parsed_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All lines with their status and terms, to be written; the text only of lines that are not valid."""
+    parsed = parsed_lines(spark, data_dir)
+    return parsed.select("line_id", "source", "status", "reason", *ntriples.TRIPLE_COLUMNS, F.when(F.col("status") != "valid", F.col("line")).alias("line"))
+
+
 def profile_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each load stage, from raw lines to profiled subjects."""
     p = parsed_lines(spark, data_dir)
@@ -236,13 +237,14 @@ def predicate_links(clean: DataFrame, share: float | None = 0.70, threshold: flo
 def entity_clustering_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> RunFolder:
     """From lines to clustered subjects, every table kept in the run's folder.
 
-    ``quarantine``: malformed lines; ``facts``: clean facts, from which a run that was cut
+    ``parsed``: all lines; ``quarantine``: malformed ones; ``facts``: clean facts, from which a run that was cut
     short goes on; ``assignment``: (entity, cluster_id); ``report``: numbers of entities and
     clusters, and the silhouette over count vectors.
     """
     run = RunFolder(spark, "entity-clustering", out_dir)
-    run.step("quarantine", lambda: quarantined_lines(spark, data_dir))
-    clean = run.step("facts", lambda: triples_clean(spark, data_dir))
+    parsed = run.step("parsed", lambda: _parsed_once(spark, data_dir))
+    run.step("quarantine", lambda: ntriples.quarantine(parsed))
+    clean = run.step("facts", lambda: triples.clean_facts(ntriples.valid_triples(parsed)).select("s", "p", "o"))
     if not run.has("report"):
         linked = predicate_links(clean)
         assigned = run.step("assignment", linked.assignment)
