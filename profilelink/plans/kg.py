@@ -242,9 +242,11 @@ def entity_clustering_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     clusters, and the silhouette over count vectors.
     """
     run = RunFolder(spark, "entity-clustering", out_dir)
-    parsed = run.step("parsed", lambda: _parsed_once(spark, data_dir))
-    run.step("quarantine", lambda: ntriples.quarantine(parsed))
-    clean = run.step("facts", lambda: triples.clean_facts(ntriples.valid_triples(parsed)).select("s", "p", "o"))
+    if not run.has("facts"):
+        parsed = run.step("parsed", lambda: _parsed_once(spark, data_dir))
+        run.step("quarantine", lambda: ntriples.quarantine(parsed))
+        run.step("facts", lambda: triples.clean_facts(ntriples.valid_triples(parsed)).select("s", "p", "o"))
+    clean = run.read("facts")
     if not run.has("report"):
         linked = predicate_links(clean)
         assigned = run.step("assignment", linked.assignment)
