@@ -17,9 +17,9 @@ method, with fewer suffixes than bytes:
    the same sort once more, one suffix each.
 
 Strings are judged on the input, not on what is left, and never cross texts.  Null
-and short texts keep all their bytes.  Rows with equal ids count as one document and
-take nothing from each other.  A null id counts as smaller than all others.  Other
-columns are not looked at.
+and short texts keep all their bytes.  Rows without an id of their own, null or shared,
+are documents too; they count as earlier than all others, in any order.  Other columns
+are not looked at.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ from profilelink.session import materialize
 TOKEN_BYTES = 32
 #: Suffixes in a range, and samples for each range that the splitters are drawn from.
 RANGE_ROWS, SAMPLES = 400_000, 200
+#: One in 64 texts is drawn for the samples, and every one of more bytes than this.
+LONG_TEXT = 1 << 20
+#: Suffixes that a task gathers, and bytes of text that it returns, before it hands them on.
+HELD_ROWS, HELD_BYTES = 200_000, 16_000_000
 #: Arrays of this many rows or fewer are sorted at once.
 SMALL_SORT = 1 << 14
 
@@ -110,14 +114,15 @@ def multikey_quicksort(rows: np.ndarray, keys: tuple[str, ...] = ("first", "seco
 
 
 def range_of(rows: np.ndarray, splitters: np.ndarray) -> np.ndarray:
-    """The range of each row: how many splitters are at or before it in the order of tokens and document."""
+    """The range of each row: how many splitters are at or before it in the order of tokens and place in the corpus."""
     place = np.searchsorted(splitters["first"], rows["first"], "left")
     tied = np.flatnonzero(np.searchsorted(splitters["first"], rows["first"], "right") > place)
     for token in np.unique(rows["first"][tied]):
         mine = tied[rows["first"][tied] == token]
-        second, doc = rows["second"][mine], rows["doc"][mine]
+        second, doc, at = (rows[k][mine] for k in ("second", "doc", "at"))
         for s in splitters[splitters["first"] == token]:
-            place[mine] += (second > s["second"]) | (second == s["second"]) & (doc >= s["doc"])
+            later = (doc > s["doc"]) | (doc == s["doc"]) & (at >= s["at"])
+            place[mine] += (second > s["second"]) | (second == s["second"]) & later
     return place
 
 
@@ -204,7 +209,7 @@ def _text_suffixes(span: int, splitters: np.ndarray | None, thin: int = 1):
                 else:
                     held.append(block_suffixes(doc, text, span))
                 n += len(held[-1])
-                if n >= 1_000_000:
+                if n >= HELD_ROWS:
                     yield done()
                     held, n = [], 0
         if held:
@@ -217,7 +222,8 @@ def repeated_strings(texts: DataFrame, span: int) -> DataFrame:
     """(doc, at, n): from ``at`` on, ``n`` strings of ``span`` bytes that all occurred earlier."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = max(1, -(-2 * size // (span - TOKEN_BYTES + 2) // RANGE_ROWS))
-    sample = texts.filter(F.pmod(F.xxhash64("doc"), F.lit(64)) == 0)
+    drawn = F.pmod(F.xxhash64("doc"), F.lit(64)) == 0
+    sample = texts.filter(drawn | (F.octet_length("text") > LONG_TEXT))
     thin = max(1, size // 64 * 2 // (span - TOKEN_BYTES + 2) // (ranges * SAMPLES))
     splitters = splitters_from([r["rows"] for r in sample.mapInArrow(_text_suffixes(span, None, thin), "rows binary").collect()], ranges)
     whole, mixed = sort_and_compare(texts.mapInArrow(_text_suffixes(span, splitters), "range long, rows binary"), "blocks")
@@ -226,10 +232,10 @@ def repeated_strings(texts: DataFrame, span: int) -> DataFrame:
     lists = materialize(mixed.groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("b")).select("doc", "b.at", "b.n"), "mixed")
     near = texts.join(lists, "doc").select("doc", "text", "at", "n")
     ranges = max(1, -(-strings // RANGE_ROWS))
-    part = lists.filter(F.pmod(F.xxhash64("doc"), F.lit(64)) == 1)
+    part = lists.filter(drawn | (F.aggregate("n", F.lit(0).cast("long"), lambda total, n: total + n) > LONG_TEXT))
     thin = max(1, strings // 64 // (ranges * SAMPLES))
-    drawn = texts.filter(F.pmod(F.xxhash64("doc"), F.lit(64)) == 1).join(part, "doc").select("doc", "text", "at", "n")
-    splitters = splitters_from([r["rows"] for r in drawn.mapInArrow(_text_suffixes(span, None, thin), "rows binary").collect()], ranges)
+    sample = texts.join(part, "doc").select("doc", "text", "at", "n")
+    splitters = splitters_from([r["rows"] for r in sample.mapInArrow(_text_suffixes(span, None, thin), "rows binary").collect()], ranges)
     single, _ = sort_and_compare(near.mapInArrow(_text_suffixes(span, splitters), "range long, rows binary"), "strings")
     return whole.unionByName(single)
 
@@ -238,33 +244,51 @@ def remove_repeats(docs: DataFrame, span: int = 100, id_col: str = "doc_id", tex
     """(id, n_bytes, n_removed, n_spans, kept) of every row; ``kept`` holds the bytes that are left."""
     if span < 2 * TOKEN_BYTES:
         raise ValueError(f"span must be at least {2 * TOKEN_BYTES} bytes")
-    smallest = F.lit(-(1 << 63)).cast("long")
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), smallest).alias("doc"), F.col(text_col).alias("text"))
-    found = repeated_strings(texts, span).groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("b"))
+    texts = distinctly_numbered(docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")))
+    found = repeated_strings(texts.select("doc", "text"), span).groupBy("doc").agg(F.collect_list(F.struct("at", "n")).alias("b"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["id", "n_bytes", "n_removed", "n_spans", "kept"]
+        kinds = [pa.int64()] * 4 + [pa.binary()]
         for batch in batches:
-            out = []
+            out, held = [], 0
             for i in range(batch.num_rows):
                 text = (batch.column(1)[i].as_py() or "").encode("utf-8")
-                if not (starts := batch.column(2)[i].as_py()):
-                    out.append((len(text), 0, 0, text))
-                    continue
-                at, n = np.array(starts), np.array(batch.column(3)[i].as_py())
-                change = np.zeros(len(text) + 1, np.int64)
-                np.add.at(change, at, 1)
-                np.add.at(change, at + n + span - 1, -1)
-                gone = np.cumsum(change)[:-1] > 0
-                spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
-                out.append((len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()))
-            sizes, removed, spans, kept = zip(*out) if out else ((),) * 4
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in (sizes, removed, spans)), pa.array(kept, pa.binary())],
-                ["doc", "n_bytes", "n_removed", "n_spans", "kept"])
-
-    joined = texts.join(found, "doc", "left").select("doc", "text", "b.at", "b.n")
-    out = joined.mapInArrow(cut, "doc long, n_bytes long, n_removed long, n_spans long, kept binary")
-    return out.select(F.nullif("doc", smallest).alias(id_col), "n_bytes", "n_removed", "n_spans", "kept")
+                removed, spans, kept = without_strings(text, batch.column(2)[i].as_py(), batch.column(3)[i].as_py(), span)
+                out.append((batch.column(0)[i].as_py(), len(text), removed, spans, kept))
+                held += len(kept)
+                if held > HELD_BYTES or i == batch.num_rows - 1:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*out), kinds)], names)
+                    out, held = [], 0
+
+    joined = texts.join(found, "doc", "left").select("id", "text", "b.at", "b.n")
+    out = joined.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    return out.withColumnRenamed("id", id_col)
+
+
+def distinctly_numbered(rows: DataFrame) -> DataFrame:
+    """(id, text) rows with a number ``doc`` of their own: the id, or a lower number where it is null or shared."""
+    shared = materialize(rows.groupBy("id").count().filter("count > 1 or id is null").select("id"), "shared-ids")
+    if shared.isEmpty():
+        return rows.withColumn("doc", F.col("id"))
+    is_shared = F.col("id").eqNullSafe(F.col("s"))
+    shared = shared.withColumnRenamed("id", "s")
+    numbered = F.monotonically_increasing_id() - F.lit((1 << 63) - 1)
+    own = materialize(rows.join(shared, is_shared, "left_semi").withColumn("doc", numbered), "rows-of-shared-ids")
+    return rows.join(shared, is_shared, "left_anti").withColumn("doc", F.col("id")).unionByName(own)
+
+
+def without_strings(text: bytes, at: list[int] | None, n: list[int] | None, span: int) -> tuple[int, int, bytes]:
+    """(bytes removed, runs removed, the rest) after taking out ``n`` strings from each place ``at`` on."""
+    if not at:
+        return 0, 0, text
+    starts, ends = np.array(at), np.array(at) + np.array(n) + span - 1
+    change = np.zeros(len(text) + 1, np.int32)
+    np.add.at(change, starts, 1)
+    np.add.at(change, ends, -1)
+    gone = np.cumsum(change, dtype=np.int32)[:-1] > 0
+    spans = int(gone[0]) + int(np.count_nonzero(gone[1:] & ~gone[:-1]))
+    return int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone].tobytes()
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

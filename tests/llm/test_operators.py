@@ -72,6 +72,16 @@ def test_repeated_passages(spark, monkeypatch, rows):
     assert [tuple(r) for r in found] == without_repeats(texts, 100)
 
 
+def test_rows_that_share_an_id_or_have_none_are_texts_of_their_own(spark):
+    one, two = prose(1, 60), prose(2, 60)
+    rows = [(None, one), (None, two), (7, one), (7, two), (7, "x" * 5000), (8, one), (9, prose(3, 60)), (10, "x" * 5000)]
+    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = sorted((r["kept"] for r in found if r["kept"]), key=len)
+    assert len(found) == len(rows) and [r["doc_id"] for r in found].count(7) == 3
+    assert sorted(kept) == sorted([one.encode(), two.encode(), prose(3, 60).encode(), b"x"])  # repeats itself from the second byte on
+    assert {r["doc_id"]: r["n_removed"] for r in found if r["doc_id"] in (8, 9, 10)} == {8: len(one), 9: 0, 10: 5000}
+
+
 def test_multikey_quicksort():
     random = np.random.default_rng(0)
     rows = np.zeros(60_000, suffix_dedup.SUFFIX)
