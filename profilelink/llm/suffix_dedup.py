@@ -47,6 +47,8 @@ HELD_ROWS, HELD_BYTES = 200_000, 16_000_000
 SMALL_SORT = 1 << 14
 
 SUFFIX = np.dtype([("first", "<u8"), ("second", "<u8"), ("doc", "<i8"), ("at", "<i4"), ("n", "<i4")])
+#: Columns that are packed as they are; the others as differences.
+PLAIN = ("first", "second", "n")
 _BYTE_CODES = np.random.default_rng(7).integers(0, 1 << 64, 256, dtype=np.uint64)
 _FACTORS = [np.uint64(x | 1) for x in np.random.default_rng(8).integers(0, 1 << 64, 8, dtype=np.uint64)]
 
@@ -90,11 +92,15 @@ def block_suffixes(doc: int, text: bytes, span: int) -> np.ndarray:
 
 
 def string_suffixes(doc: int, text: bytes, span: int, at: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """One SUFFIX row for every string of the blocks that start at ``at`` and hold ``n`` strings."""
+    """One SUFFIX row for every string of the blocks that start at ``at`` and hold ``n`` strings.
+
+    The tokens are 96 bits of the string's hash, enough to tell some 10^13 strings apart.
+    """
     starts = np.repeat(at - np.cumsum(n) + n, n) + np.arange(n.sum())
     out = np.empty(len(starts), SUFFIX)
     digests = b"".join([xxh3_128_digest(text[i:i + span]) for i in starts.tolist()])
     out["first"], out["second"] = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+    out["second"] &= np.uint64(0xFFFFFFFF)
     out["doc"], out["at"], out["n"] = doc, starts, 1
     return out
 
@@ -137,16 +143,19 @@ def _by_range(rows: np.ndarray, splitters: np.ndarray) -> pa.RecordBatch:
 
 
 def pack(rows: np.ndarray) -> bytes:
-    """Column after column, which compresses better than row after row."""
-    return b"".join([rows[k].tobytes() for k in SUFFIX.names])
+    """Column after column, places as steps from row to row, and equal bytes of a number together, which compresses well."""
+    columns = [rows[k] if k in PLAIN else np.diff(rows[k], prepend=rows[k].dtype.type(0)) for k in SUFFIX.names]
+    return b"".join([np.ascontiguousarray(c).view(np.uint8).reshape(len(rows), -1).T.tobytes() for c in columns])
 
 
 def unpack(packed: bytes) -> np.ndarray:
     n = len(packed) // SUFFIX.itemsize
     rows, at = np.empty(n, SUFFIX), 0
     for k in SUFFIX.names:
-        rows[k] = np.frombuffer(packed, SUFFIX[k], n, at)
-        at += n * SUFFIX[k].itemsize
+        width = SUFFIX[k].itemsize
+        column = np.frombuffer(packed, np.uint8, n * width, at).reshape(width, n).T.copy().view(SUFFIX[k])[:, 0]
+        rows[k] = column if k in PLAIN else np.cumsum(column, dtype=column.dtype)
+        at += n * width
     return rows
 
 
@@ -163,6 +172,8 @@ def compare_neighbours(place: int, packed: list[bytes]) -> pd.DataFrame:
     picked = np.concatenate([np.flatnonzero(repeated), np.flatnonzero(new & mixed), [0, len(rows) - 1]])
     kind = np.repeat([0, 1, 2, 3], [repeated.sum(), (new & mixed).sum(), 1, 1])
     out = {k: rows[k][picked].astype(np.int64) for k in SUFFIX.names}
+    for token_name in ("first", "second"):
+        out[token_name][kind < 2] = 0  # only needed at the ends
     return pd.DataFrame({"range": place, "kind": kind, **out})
 
 
