@@ -38,7 +38,7 @@ from profilelink.session import materialize
 #: Bytes hashed for a suffix's first token.
 TOKEN_BYTES = 32
 #: Suffixes in a range, and samples for each range that the splitters are drawn from.
-RANGE_ROWS, SAMPLES = 400_000, 200
+RANGE_ROWS, SAMPLES = 200_000, 100
 #: One in 64 texts is drawn for the samples, and every one of more bytes than this.
 LONG_TEXT = 1 << 20
 #: Suffixes that a task gathers, and bytes of text that it returns, before it hands them on.
@@ -145,7 +145,7 @@ def _by_range(rows: np.ndarray, splitters: np.ndarray) -> pa.RecordBatch:
 def pack(rows: np.ndarray) -> bytes:
     """Column after column, places as steps from row to row, and equal bytes of a number together, which compresses well."""
     columns = [rows[k] if k in PLAIN else np.diff(rows[k], prepend=rows[k].dtype.type(0)) for k in SUFFIX.names]
-    return b"".join([np.ascontiguousarray(c).view(np.uint8).reshape(len(rows), -1).T.tobytes() for c in columns])
+    return b"".join([np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T.tobytes() for c in columns])
 
 
 def unpack(packed: bytes) -> np.ndarray:
