@@ -5,9 +5,11 @@ in any letter case.  The other is a template: numbers, names and units become ty
 placeholders, everything else lower-case words.  A number counts as one word with its
 separators, and so does a run of capitalised words; neither depends on what stands
 before it.  Windows of eight words are hashed and joined between documents and
-benchmark.  Windows that match at one offset between document and item form a match.
+benchmark.  Windows that match at nearly one offset between document and item form a
+match; each added or missing word moves the offset by one.
 
-Matches by exact words always stand.  For matches by template the values are compared:
+Matches by exact words always stand.  Matches by template need some different words
+besides placeholders, or two lists of numbers would match.  Then the values are compared:
 a real copy with other names replaces each name by one and the same new name, or keeps
 it.  Matches in which most slots of repeated names do neither are dropped.  Numbers may
 change freely, since equal numbers in a question can stand for unrelated quantities.
@@ -24,9 +26,13 @@ from pyspark.sql import functions as F
 
 from profilelink.session import materialize
 
-#: Words in a window, and matching windows at one offset that make a match (13 words in a row, or a whole shorter item).
+#: Words in a window, and matching windows that make a match (13 words in a row).
 WINDOW, LEAST_WINDOWS = 8, 6
-#: Words besides placeholders that a template shorter than a window needs to be told from chance.
+#: For a short item half of its windows are enough, but not fewer than this unless it has fewer.
+LEAST_OF_SHORT = 3
+#: Windows belong together if their offsets differ by up to half of this.
+BAND = 16
+#: Different words besides placeholders that a match by template needs to be told from chance.
 LEAST_PLAIN = 4
 #: Up to this many benchmark windows are broadcast (16 bytes each); beyond it the join shuffles.
 BROADCAST_WINDOWS = 1_000_000
@@ -125,37 +131,58 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     offset = (F.col("place") - F.col("item_place")).alias("offset")
     found = windows(texts, "doc", lengths[True], True).union(windows(texts, "doc", lengths[False], False))
     runs = (found.join(wanted, "window").groupBy("doc", "item", "exact", offset)
-            .agg(F.collect_set("place").alias("places"), F.max("of").alias("of"), F.max("length").alias("length"))
-            .filter(F.size("places") >= F.least(F.lit(LEAST_WINDOWS), "of"))
-            .select("doc", "item", "exact", "offset", F.size("places").alias("n_windows"), F.array_min("places").alias("first_word"),
-                    (F.array_max("places") - F.array_min("places") + F.col("length")).alias("n_words")))
-    runs = materialize(runs, "matches")
+            .agg(F.collect_set("place").alias("places"), F.max("of").alias("of"), F.max("length").alias("length")))
+    matches = materialize(neighbouring(runs), "matches")
 
     def slots(table: DataFrame, start: Column, prefix: str) -> DataFrame:
         whole = table.withColumn("values", values(F.col("text")))
-        cut = [F.slice(c, start + 1, F.col("n_words")).alias(prefix + n) for c, n in ((F.col("values"), "value"), (template(F.col("values")), "kind"))]
+        cut = [F.slice(c, start + 1, F.col("run.n_words")).alias(prefix + n) for c, n in ((F.col("values"), "value"), (template(F.col("values")), "kind"))]
         return whole.select(*[c for c in table.columns if c != "text"], *cut, F.slice("values", 1, start).alias(prefix + "before"))
 
-    aligned = slots(runs.filter("not exact").join(texts, "doc").dropDuplicates(["doc", "item", "offset"]), F.col("first_word"), "doc_")
-    aligned = slots(aligned.join(items, "item"), F.col("first_word") - F.col("offset"), "item_")
-    both = F.filter(F.arrays_zip("doc_kind", "item_kind", "doc_value", "item_value"),
-                    lambda w: w["item_kind"].startswith("#") & (w["doc_kind"] == w["item_kind"]))
-    pairs = F.transform(both, lambda w: F.struct(w["item_kind"].alias("kind"), w["item_value"].alias("old"), w["doc_value"].alias("new")))
+    each_run = matches.filter("not exact").select("doc", "item", "n_windows", F.explode("runs").alias("run"))
+    aligned = slots(each_run.join(texts, "doc").dropDuplicates(["doc", "item", "run"]), F.col("run.first_word"), "doc_")
+    aligned = slots(aligned.join(items, "item"), F.col("run.first_word") - F.col("run.offset"), "item_")
+    same = F.filter(F.arrays_zip("doc_kind", "item_kind", "doc_value", "item_value"), lambda w: w["doc_kind"] == w["item_kind"])
+    aligned = aligned.withColumn("same", same)
+    pairs = F.transform(F.filter("same", lambda w: ~not_placeholder(w["item_kind"])),
+                        lambda w: F.struct(w["item_kind"].alias("kind"), w["item_value"].alias("old"), w["doc_value"].alias("new")))
+    plain = F.transform(F.filter("same", lambda w: not_placeholder(w["item_kind"])), lambda w: w["item_kind"])
     changed = F.size(F.filter("pairs", lambda p: F.lower(p["old"]) != F.lower(p["new"])))
 
     def count(words: str) -> Column:
         return F.size(plain_words(F.array_join(words, " ")))
 
-    pairs_of = aligned.select("doc", "item", "exact", "n_windows", count("doc_before").alias("first_word"), count("doc_value").alias("n_words"), pairs.alias("pairs"))
+    cut = aligned.select("doc", "item", "n_windows", count("doc_before").alias("first_word"), count("doc_value").alias("n"), pairs.alias("pairs"), plain.alias("plain"))
+    pairs_of = cut.groupBy("doc", "item").agg(
+        F.max("n_windows").alias("n_windows"), F.min("first_word").alias("first_word"), (F.max(F.col("first_word") + F.col("n")) - F.min("first_word")).alias("n_words"),
+        F.flatten(F.collect_list("pairs")).alias("pairs"), F.array_distinct(F.flatten(F.collect_list("plain"))).alias("plain"))
     pairs_of = materialize(pairs_of.withColumn("named", names(F.col("pairs"))), "slots")  # written, or the filter would cut the texts again for each slot
-    by_template = pairs_of.filter(consistent("named")).select(
-        "doc", "item", "exact", "n_windows", "first_word", "n_words", F.size("pairs").alias("n_slots"), changed.alias("n_changed"))
-    by_words = runs.filter("exact").select("doc", "item", "exact", "n_windows", "first_word", "n_words", F.lit(0), F.lit(0))
+    by_template = pairs_of.filter(consistent("named") & (F.size("plain") >= LEAST_PLAIN)).select(
+        "doc", "item", F.lit(False).alias("exact"), "n_windows", "first_word", "n_words", F.size("pairs").alias("n_slots"), changed.alias("n_changed"))
+    first, end = F.array_min("runs.first_word"), F.array_max(F.transform("runs", lambda r: r["first_word"] + r["n_words"]))
+    by_words = matches.filter("exact").select("doc", "item", "exact", "n_windows", first, end - first, F.lit(0), F.lit(0))
     best = F.max_by(F.struct("n_windows", "first_word", "n_words", "n_slots", "n_changed"), F.struct(~F.col("exact"), "n_windows", -F.col("first_word")))
     return (by_template.union(by_words).filter("doc is not null").groupBy(F.col("doc").alias(id_col), F.col("item").alias(item_col))
             .agg(best.alias("best")).select(id_col, item_col, "best.*"))
 
 
+def neighbouring(runs: DataFrame) -> DataFrame:
+    """(doc, item, exact, n_windows, runs): for each document and item the neighbouring offsets with the most matching windows, if enough.
+
+    Offsets are put into bands twice, shifted by half a band, so that near ones share a band.
+    """
+    run = F.struct("offset", F.array_min("places").alias("first_word"),
+                   (F.array_max("places") - F.array_min("places") + F.col("length")).alias("n_words"), "places")
+    band = F.explode(F.array(*[F.floor((F.col("offset") + shift) / BAND) * 2 + i for i, shift in enumerate((0, BAND // 2))]))
+    bands = runs.select("doc", "item", "exact", "of", run.alias("run"), band.alias("band")).groupBy("doc", "item", "exact", "band").agg(
+        F.collect_list("run").alias("runs"), F.max("of").alias("of"))
+    enough = F.least(F.lit(LEAST_WINDOWS), F.greatest(F.least(F.lit(LEAST_OF_SHORT), "of"), F.ceil(F.col("of") / 2)))
+    counted = bands.withColumn("n_windows", F.size(F.array_distinct(F.flatten("runs.places")))).filter(F.col("n_windows") >= enough)
+    plain_runs = F.transform("runs", lambda r: F.struct(r["offset"].alias("offset"), r["first_word"].alias("first_word"), r["n_words"].alias("n_words")))
+    best = F.max_by(F.struct("n_windows", plain_runs.alias("runs")), F.struct("n_windows", -F.array_min("runs.first_word"), "band"))
+    return counted.groupBy("doc", "item", "exact").agg(best.alias("best")).select("doc", "item", "exact", "best.*")
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item and the extent of the match."""
     return contaminated(spark.read.parquet(f"{data_dir}/documents.parquet"), spark.read.parquet(f"{data_dir}/benchmark.parquet"))

@@ -120,6 +120,20 @@ def test_copies_with_an_inconsistent_slot_are_caught(spark):
     assert found_pairs(spark, texts, [near, apples]) == {(0, 0), (1, 1)}
 
 
+def test_lists_of_numbers_are_no_copies(spark):
+    item = "add the numbers " + " ".join(map(str, range(3, 17, 2))) + " and " + " ".join(map(str, range(17, 33, 2))) + " to get the answer"
+    other = "the scores of all games were " + " ".join(map(str, range(1, 8))) + " and " + " ".join(map(str, range(8, 16))) + " in that order"
+    assert found_pairs(spark, [other, "so: " + item.replace("17", "18")], [item]) == {(1, 0)}
+
+
+def test_copies_with_added_and_missing_words_are_caught(spark):
+    words = prose(5, 37).split()
+    added = " ".join(w + (" indeed" if i % 11 == 10 else "") for i, w in enumerate(words))
+    missing = " ".join(w for i, w in enumerate(words) if i % 11 != 10)
+    apart = " ".join(words[:12]) + " " + prose(6, 60) + " " + " ".join(words[20:32])  # two short quotations far from each other
+    assert found_pairs(spark, [added, missing, apart], [" ".join(words)]) == {(0, 0), (1, 0)}
+
+
 def test_short_items_are_caught(spark):
     items = ["What is the longest river that flows through the town?", "Who built the first lighthouse?", "Why"]
     texts = [f"they asked {items[0]} and left", f"they asked {items[1]} and left", "Why they asked who built the lighthouse"]
