@@ -69,15 +69,25 @@ def not_placeholder(word: Column) -> Column:
 def windows(texts: DataFrame, key: str, lengths: list[int], exact: bool) -> DataFrame:
     """(key, place, window): a hash for each window of plain words or template words, of each length."""
     words = plain_words(F.col("text")) if exact else template(values(F.col("text")))
-    long = texts.select(key, words.alias("words")).select(key, "words", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
-    hashed = F.when(F.size("words") >= F.col("length"), F.transform(
-        F.sequence(F.lit(1), F.size("words") - F.col("length") + 1), lambda i: hash_of(F.slice("words", i, F.col("length")), exact)))
-    return long.select(key, F.posexplode(hashed).alias("place", "window"))
+    hashed = texts.select(key, F.transform(words, lambda w: F.xxhash64(w)).alias("words"))  # each word once, not for every window
+    long = hashed.select(key, "words", F.explode(F.array(*map(F.lit, lengths))).alias("length"))
+    found = F.lit(None)
+    for length in lengths:
+        starts = F.slice("words", 1, F.greatest(F.size("words") - length + 1, F.lit(0)))
+        each = F.transform(starts, lambda _, i: joint_hash([F.get(F.col("words"), i + j) for j in range(length)], exact))
+        found = F.when(F.col("length") == length, each).otherwise(found)
+    return long.select(key, F.posexplode(found).alias("place", "window"))
+
+
+def joint_hash(hashes: list[Column], exact: bool) -> Column:
+    """One hash of several words' hashes, without nulls.  Those of plain and of template words never meet."""
+    return F.xxhash64(*hashes) if exact else F.bitwise_not(F.xxhash64(*hashes))
 
 
 def hash_of(words: Column, exact: bool) -> Column:
-    """Hashes of plain and of template words never meet."""
-    return F.xxhash64(words) if exact else F.bitwise_not(F.xxhash64(words))
+    """The hash of a window of up to WINDOW words."""
+    each = [F.get(words, F.lit(j)) for j in range(WINDOW)]
+    return joint_hash([F.when(w.isNotNull(), F.xxhash64(w)) for w in each], exact)
 
 
 def item_windows(items: DataFrame, exact: bool) -> DataFrame:
