@@ -38,7 +38,7 @@ from profilelink.session import materialize
 MODEL_WORDS, COUNTED_WORDS = 2000, 60_000
 HEAD_CLASSES, TAIL_CLASSES = 16, 48
 INPUT, STATE = 12, 16
-LANES, STEPS = 512, 32
+LANES, STEPS = 256, 32
 #: Texts of the sample that gives all partitions a common start, and characters of each.
 START_TEXTS, START_CHARS = 1500, 3000
 SMOOTHING = 0.1
@@ -281,13 +281,9 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 def vocabulary_of(counts: DataFrame) -> Vocabulary:
     """The frequent words, and totals of all words by prefix class."""
-    sizes = counts.groupBy(F.least("n", F.lit(100_000)).alias("n")).count().orderBy(F.desc("n")).collect()
-    least, held = 100_001, 0
-    for r in sizes:
-        if held + r["count"] > COUNTED_WORDS:
-            break
-        least, held = r["n"], held + r["count"]
-    counted = [(bytes(r["word"]), r["n"]) for r in counts.filter(F.col("n") >= least).collect()]
+    is_end = F.octet_length("word") == 0
+    frequent = counts.filter(~is_end).orderBy(F.desc("n"), "word").limit(COUNTED_WORDS)
+    counted = [(bytes(r["word"]), r["n"]) for r in frequent.collect() + counts.filter(is_end).collect()]
     prefix = (F.crc32(F.substring("word", 1, 2)) % TAIL_CLASSES).alias("k")
     tail = {r["k"]: (r["words"], r["tokens"]) for r in counts.groupBy(prefix).agg(F.count("*").alias("words"), F.sum("n").alias("tokens")).collect()}
     return Vocabulary(sorted(counted, key=lambda w: (-w[1], w[0])), tail)
@@ -367,11 +363,11 @@ def score_texts(docs: DataFrame, learns: Column, id_col: str = "doc_id", text_co
 
     kind = texts.schema["id"].dataType.simpleString()
     schema = f"id {kind}, n_tokens long, n_known long, base_score double, score double, rare array<binary>"
-    scored = materialize(texts.select("id", "text").mapInArrow(score, schema), "scored")
-    words = scored.select("id", F.explode("rare").alias("word")).join(counts, "word", "left")
-    rest = words.groupBy("id").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("part"))
+    scored = materialize(texts.select("id", "text").mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()), "scored")
+    words = scored.select("row", F.explode("rare").alias("word")).join(counts, "word", "left")  # by row, since ids may repeat or be null
+    rest = words.groupBy("row").agg(F.count("n").alias("more"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("part"))
     part = F.coalesce("part", F.lit(0.0))
-    return scored.join(rest, "id", "left").select(
+    return scored.join(rest, "row", "left").select(
         F.col("id").alias(id_col), "n_tokens", (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"), F.lit(n_all).cast("long").alias("train_tokens"),
         (F.col("base_score") + part).alias("base_score"), (F.col("score") + part).alias("score"))
 

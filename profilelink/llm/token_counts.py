@@ -1,8 +1,9 @@
 """Token counts of whole texts, without keeping or moving any token ids.
 
 Texts reach Python in Arrow batches.  Each batch is regrouped into jobs of about
-equal size in bytes, so that a few long texts do not pile up in memory; a text
-longer than one job is cut where the tokenizer cuts anyway, and its parts are added up.
+equal size in bytes, and each job is encoded together; so a few long texts do not pile
+up in memory.  A text longer than one job is cut where the tokenizer cuts anyway, and
+its parts are added up.
 
 Null texts count as empty; empty texts have 0 tokens.  Repeated rows are counted
 each on their own, an empty table gives an empty result, and columns other than
@@ -19,10 +20,10 @@ from pyspark.sql import functions as F
 
 from profilelink.llm.tokenizing import encoder, tokenizer_path
 
-JOB_CHARS = 1 << 20
+JOB_BYTES = 1 << 20
 
 
-def safe_parts(text: str, size: int = JOB_CHARS) -> Iterator[str]:
+def safe_parts(text: str, size: int = JOB_BYTES) -> Iterator[str]:
     """Cut a long text before single spaces between two words, at least ``size`` characters apart."""
     start = 0
     while len(text) - start > size:
@@ -36,13 +37,13 @@ def safe_parts(text: str, size: int = JOB_CHARS) -> Iterator[str]:
     yield text[start:]
 
 
-def jobs(texts: list[str | None], size: int = JOB_CHARS) -> Iterator[list[tuple[int, str]]]:
-    """(row, part) lists of about ``size`` characters each that cover all texts."""
+def jobs(texts: list[str | None], size: int = JOB_BYTES) -> Iterator[list[tuple[int, str]]]:
+    """(row, part) lists of about ``size`` bytes each that cover all texts."""
     job, held = [], 0
     for row, text in enumerate(texts):
         for part in safe_parts(text or "", size):
             job.append((row, part))
-            held += len(part)
+            held += len(part.encode("utf-8"))
             if held >= size:
                 yield job
                 job, held = [], 0
@@ -59,9 +60,9 @@ def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         for batch in batches:
             texts = batch.column(1).to_pylist()
             n_tokens = [0] * len(texts)
-            for job in jobs(texts, 1 << 62 if enc.cut == "whole" else JOB_CHARS):
-                for row, part in job:
-                    n_tokens[row] += len(enc.encode(part)) // 4
+            for job in jobs(texts, 1 << 62 if enc.cut == "whole" else JOB_BYTES):
+                for (row, _), ids in zip(job, enc.encode_all([part for _, part in job])):
+                    n_tokens[row] += len(ids) // 4
             n_bytes = [len(t.encode("utf-8")) if t else 0 for t in texts]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(n_bytes, pa.int64()), pa.array(n_tokens, pa.int64())], ["id", "n_bytes", "n_tokens"])

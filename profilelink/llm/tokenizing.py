@@ -67,6 +67,8 @@ class TextEncoder:
         return "whole"
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
+        if not texts:
+            return []
         return [_pack(e.ids) for e in self.library.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _find_parting(self) -> tuple[str, int] | None:
@@ -94,26 +96,40 @@ class TextEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of one whole text; null counts as the empty text."""
+        return self.encode_all([text])[0]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each whole text.  What is new in any of them goes to the library in one call."""
+        cut = [self._pieces(t or "") for t in texts]
+        whole = iter(self._library_ids([t for t, pieces in zip(texts, cut) if pieces is None]))
+        split = [pieces for pieces in cut if pieces is not None]
+        first = iter(self._ids_of(self.first, [head for head, _ in split], ""))
+        rest = iter(self._ids_of(self.rest, [tail for _, tail in split], " " if self.cut == "spaces" else ""))
+        return [next(whole) if pieces is None else next(first) + next(rest) for pieces in cut]
+
+    def _pieces(self, text: str) -> tuple[list, list] | None:
+        """(first piece, others) of a text, or None if only the library can encode it."""
         if not text:
-            return b""
+            return [], []
         if self.cut == "whole" or ("<" in text and any(s in text.lower() for s in self.specials)):
-            return self._library_ids([text])[0]
+            return None
         if self.cut == "words":
-            return self._join(self.rest, text.encode("utf-8").lower().split(), "")
+            return [], text.encode("utf-8").lower().split()
         if any(x in text for x in _HINTS) and _SPACES_IN_A_ROW.search(text):
-            return self._library_ids([text])[0]
+            return None
         head, *tail = text.replace("\n", " \n").split(" ")
-        return self._join(self.first, [head], "") + self._join(self.rest, tail, " ")
+        return [head], tail
 
-    def _join(self, known: dict, pieces: list, lead: str) -> bytes:
-        ids = list(map(known.get, pieces))
-        if None in ids:
-            missing = list({p for p, v in zip(pieces, ids) if v is None})
+    def _ids_of(self, known: dict, texts: list[list], lead: str) -> list[bytes]:
+        """The joined ids of each text's pieces."""
+        found = [list(map(known.get, pieces)) for pieces in texts]
+        missing = list({p for pieces, ids in zip(texts, found) if None in ids for p, v in zip(pieces, ids) if v is None})
+        if missing:
             new = dict(zip(missing, self._piece_ids(missing, lead)))
-            ids = [new[p] if v is None else v for p, v in zip(pieces, ids)]
+            found = [[new[p] if v is None else v for p, v in zip(pieces, ids)] if None in ids else ids for pieces, ids in zip(texts, found)]
             if len(known) < CACHED_PIECES:
                 known.update((p, v) for p, v in new.items() if len(p) <= LONGEST_PIECE)
-        return b"".join(ids)
+        return [b"".join(ids) for ids in found]
 
 
 @lru_cache(maxsize=4)

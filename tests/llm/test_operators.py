@@ -161,6 +161,14 @@ def test_model_scores(spark):
     assert sum(r["score"] for r in held_out) > sum(r["base_score"] for r in held_out)
 
 
+def test_rare_words_of_repeated_rows_and_null_ids(spark, monkeypatch):
+    monkeypatch.setattr(recurrent_lm, "COUNTED_WORDS", 20)  # so that even few words are looked up by join
+    texts = [prose(i, 40) + f" rare{i}" for i in range(60)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(3, texts[3]), (None, texts[5]), (None, texts[6])]
+    found = recurrent_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).collect()
+    assert len(found) == len(rows) and all(r["n_known"] == r["n_tokens"] == 42 for r in found)
+
+
 def test_network_gradient():
     vocabulary = recurrent_lm.Vocabulary([(b"w%d" % i, 100 - i) for i in range(50)] + [(b"", 9)], {3: (5, 10)})
     network = recurrent_lm.Network(vocabulary)
