@@ -182,6 +182,21 @@ def simhashed(docs: DataFrame) -> DataFrame:
     return simhash_groups(docs, shingle=4, max_bits=4)
 
 
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """One row of each group of near copies, with all its columns: that of the least id, null ids last.
+
+    Every row is judged by its own text, also where rows share an id or have none.  Only
+    then are the rows written with a number of their own first.
+    """
+    rows, key = docs, id_col
+    if not docs.groupBy(id_col).count().filter(F.col(id_col).isNull() | (F.col("count") > 1)).isEmpty():
+        rows, key = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents"), "_row"
+    name = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col(key).alias("key"))
+    groups = simhashed(rows.select(name.alias("doc_id"), "text"))
+    copies = groups.filter(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id.key").alias(key))
+    return rows.join(materialize(copies, "copies"), key, "left_anti").select(docs.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint (16 hex digits) and near-duplicate group of every document."""
     found = simhashed(spark.read.parquet(f"{data_dir}/documents.parquet"))
