@@ -15,7 +15,7 @@ from profilelink.llm.decontamination import contaminated
 from profilelink.llm.language_id import held_out, keep_identified, learn_languages
 from profilelink.llm.packing import pack_corpus
 from profilelink.llm.personal_data import learn_from, mask_personal_data
-from profilelink.llm.simhash import simhashed
+from profilelink.llm.simhash import without_near_copies
 from profilelink.session import materialize
 
 
@@ -25,9 +25,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies; rows without an id stay."""
-    copies = simhashed(docs).filter(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(materialize(copies, "copies"), "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies: the one with the least id."""
+    return without_near_copies(docs)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
