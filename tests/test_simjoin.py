@@ -51,6 +51,22 @@ def test_exact_self_join_equals_brute_force(spark, thr):
     assert all(abs(got[k] - want[k]) < 1e-12 for k in want)
 
 
+@pytest.mark.parametrize("thr", [0.2, 0.4, 0.6, 0.8])
+def test_keys_of_several_tokens_lose_no_pair(spark, monkeypatch, thr):
+    monkeypatch.setattr(simjoin, "RARE", 3)
+    sets = random_sets(11, 150)
+    got = {(r.entity1, r.entity2) for r in simjoin.exact_self_join(to_df(spark, sets), thr).collect()}
+    assert got == set(brute_self(sets, thr))
+
+
+def test_sets_that_share_only_frequent_tokens_are_not_compared(spark):
+    rnd = random.Random(5)
+    sets = {f"e{i:04d}": sorted(rnd.sample([f"w{j:02d}" for j in range(60)], 12)) for i in range(1000)}
+    near = brute_self(sets, 0.447)
+    numbered = simjoin._numbered(simjoin.collapse_identical(to_df(spark, sets))[0])
+    assert len(near) <= simjoin._candidates([numbered], 1 - 0.447).count() < 1000 * 10
+
+
 def test_strict_threshold(spark):
     sets = {"a": ["color", "name", "size"], "b": ["color", "name", "size", "weight"]}
     df = to_df(spark, sets)
