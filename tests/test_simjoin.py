@@ -67,6 +67,14 @@ def test_sets_that_share_only_frequent_tokens_are_not_compared(spark):
     assert len(near) <= simjoin._candidates([numbered], 1 - 0.447).count() < 1000 * 10
 
 
+def test_keys_and_parity_bits_are_computed_once_for_each_set(spark):
+    numbered = simjoin._numbered(simjoin.collapse_identical(to_df(spark, random_sets(2)))[0])
+    frequency = spark.createDataFrame([(1, 1)], "h long, df long")
+    plan = simjoin._keyed(numbered, frequency, 100, 0.6)._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" not in plan.split("Generate explode(flatten(")[0]
+    assert "size(flatten(" not in plan
+
+
 def test_strict_threshold(spark):
     sets = {"a": ["color", "name", "size"], "b": ["color", "name", "size", "weight"]}
     df = to_df(spark, sets)
