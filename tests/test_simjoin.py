@@ -6,6 +6,7 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from profilelink.operators import simjoin
 
@@ -67,6 +68,17 @@ def test_sets_that_share_only_frequent_tokens_are_not_compared(spark):
     assert len(near) <= simjoin._candidates([numbered], 1 - 0.447).count() < 1000 * 10
 
 
+def test_few_sets_share_a_key_at_a_wide_threshold(spark, monkeypatch):
+    monkeypatch.setattr(simjoin, "RARE", 3)
+    rnd = random.Random(6)
+    sets = {f"e{i:04d}": sorted(rnd.sample([f"w{j:03d}" for j in range(300)], 12)) for i in range(1000)}
+    numbered = simjoin._numbered(simjoin.collapse_identical(to_df(spark, sets))[0])
+    tokens = numbered.select(F.explode("tokens").alias("token"))
+    frequency = tokens.groupBy(F.xxhash64("token").alias("h")).agg(F.count(F.lit(1)).alias("df"))
+    keys = simjoin._keyed(numbered, frequency, 1000, 0.4).groupBy("key").count()
+    assert keys.agg(F.sum(F.col("count") * F.col("count"))).first()[0] < 1000 * 100
+
+
 def test_keys_and_parity_bits_are_computed_once_for_each_set(spark):
     numbered = simjoin._numbered(simjoin.collapse_identical(to_df(spark, random_sets(2)))[0])
     frequency = spark.createDataFrame([(1, 1)], "h long, df long")
