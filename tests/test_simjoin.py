@@ -149,3 +149,17 @@ def test_canonical_pairs(spark):
     by_len = {(r.entity1, r.entity2) for r in simjoin.canonical_pairs(raw, by="length").collect()}
     assert by_bytes == {("a", "b"), ("long", "s")}
     assert by_len == {("a", "b"), ("s", "long")}
+
+
+def test_pairs_of_copies_are_not_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(simjoin, "COPIES_TOGETHER", 4)
+    members = [(f"a{i:02d}", "a00") for i in range(30)] + [(f"b{i:02d}", "b00") for i in range(20)] + [("c", "c")]
+    links = spark.createDataFrame([("a00", "b00", 0.25), ("b00", "c", 0.5)], "rep1 string, rep2 string, distance double")
+    found = simjoin.expand_self_pairs(links, spark.createDataFrame(members, "entity string, rep string"))
+    rows = found.collect()
+    apart = {("a", "a"): 0.0, ("b", "b"): 0.0, ("a", "b"): 0.25, ("b", "c"): 0.5}
+    names = sorted(e for e, _ in members)
+    wanted = {(x, y, apart[x[0], y[0]]) for x in names for y in names if x < y and (x[0], y[0]) in apart}
+    assert len(rows) == len(wanted) and {tuple(r) for r in rows} == wanted
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.rindex("Generate explode") < plan.index("Exchange")  # listed after the last shuffle
